@@ -93,7 +93,7 @@ def assign_segments(model: PipelineModel, df: DataFrame, keep: Sequence[str] = (
 def principal_axes(df: DataFrame, vec: str = "scaled_features", k: int = 2) -> np.ndarray:
     """The first ``k`` principal components (columns), each signed so that its
     entry of largest magnitude is positive."""
-    pc = PCA(k=k, inputCol=vec, outputCol="_pca").fit(df.select(vec)).pc.toArray()
+    pc = np.array(PCA(k=k, inputCol=vec, outputCol="_pca").fit(df.select(vec)).pc.toArray(), copy=True)
     for j in range(pc.shape[1]):
         i = int(np.argmax(np.abs(pc[:, j])))
         if pc[i, j] < 0:

@@ -64,16 +64,16 @@ def parse_holdings(lines: DataFrame, line: str = "line") -> DataFrame:
                         flag_or_null)
     staged = staged.select(
         *keep, "line",
-        F.col("parts")[HOLDINGS_DATE_FIELD].alias("fecha_dato"),
-        F.col("parts")[HOLDINGS_CUSTOMER_FIELD].alias("ncodpers"),
-        F.col("parts")[HOLDINGS_JOIN_DATE_FIELD].alias("fecha_alta"),
+        F.get("parts", HOLDINGS_DATE_FIELD).alias("fecha_dato"),
+        F.get("parts", HOLDINGS_CUSTOMER_FIELD).alias("ncodpers"),
+        F.get("parts", HOLDINGS_JOIN_DATE_FIELD).alias("fecha_alta"),
         flags.alias("flags"),
         F.size("parts").isin(*HOLDINGS_WIDTHS).alias("width_ok"),
     )
     accepted = F.col("width_ok") & ~F.exists("flags", lambda f: f.isNull())
     return staged.select(
         *keep, "line", "fecha_dato", "ncodpers", "fecha_alta",
-        *[F.col("flags")[i].alias(name) for i, name in enumerate(HOLDINGS_FLAGS)],
+        *[F.get("flags", i).alias(name) for i, name in enumerate(HOLDINGS_FLAGS)],
         accepted.alias("accepted"),
     )
 
