@@ -2,12 +2,12 @@
 
 from tellerframe.functions.columns import (
     count_matches,
-    decode_payload,
     distinct_size,
     flag_or_null,
     json_attr,
     log_score,
     payload_fields,
+    payload_variant,
     split_anchored,
     strip_spaces,
     unwrap_payload,
@@ -15,12 +15,12 @@ from tellerframe.functions.columns import (
 
 __all__ = [
     "count_matches",
-    "decode_payload",
     "distinct_size",
     "flag_or_null",
     "json_attr",
     "log_score",
     "payload_fields",
+    "payload_variant",
     "split_anchored",
     "strip_spaces",
     "unwrap_payload",

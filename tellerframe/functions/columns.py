@@ -10,12 +10,9 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from tellerframe.schemas import PAYLOAD_PATHS
 
-_CORRUPT = "_corrupt_payload"
-
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -32,49 +29,34 @@ def unwrap_payload(attrs: Column | str) -> Column:
     return F.get_json_object(_col(attrs), "$")
 
 
-def _payload_schema(paths: Sequence[tuple[str, str, str]]) -> StructType:
-    groups: dict[str, list[str]] = {}
-    for _, obj, member in paths:
-        groups.setdefault(obj, [])
-        if member not in groups[obj]:
-            groups[obj].append(member)
-    fields = [StructField(obj, StructType([StructField(m, StringType()) for m in members]))
-              for obj, members in groups.items()]
-    fields.append(StructField(_CORRUPT, StringType()))
-    return StructType(fields)
-
-
-def decode_payload(attrs: Column | str,
-                   paths: Sequence[tuple[str, str, str]] = PAYLOAD_PATHS) -> Column:
-    """Parse the payload once into a struct holding only the requested paths.
+def payload_variant(attrs: Column | str) -> Column:
+    """The payload parsed once into a ``VARIANT``, its outer string encoding removed.
 
-    Returns NULL when the payload (after unwrapping) is not valid JSON, so a
-    truncated payload yields NULL for every path instead of a partial parse.
-    Non-string JSON values (numbers, booleans, objects) come back as their
-    JSON text; JSON null and missing members come back as NULL.
+    A JSON string literal is parsed again from its content; a bare object is
+    used as is. Invalid JSON at either level gives NULL, so a truncated
+    payload yields NULL for every path instead of a partial parse.
     """
-    parsed = F.from_json(
-        unwrap_payload(attrs), _payload_schema(paths),
-        {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT},
-    )
-    return F.when(parsed[_CORRUPT].isNull(), parsed)
+    a = _col(attrs)
+    outer = F.try_parse_json(a)
+    inner = F.try_parse_json(F.try_variant_get(outer, "$", "string"))
+    return F.when(F.startswith(F.ltrim(a), F.lit('"')), inner).otherwise(outer)
 
 
 def payload_fields(attrs: Column | str,
                    paths: Sequence[tuple[str, str, str]] = PAYLOAD_PATHS) -> list[Column]:
-    """One string Column per payload path, named after the path's output name."""
-    decoded = decode_payload(attrs, paths)
-    return [decoded[obj][member].alias(name) for name, obj, member in paths]
+    """One string Column per payload path, named after the path's output name.
 
+    Non-string JSON values (numbers, booleans, objects) come back as their
+    JSON text; JSON null and missing members come back as NULL.
+    """
+    v = payload_variant(attrs)
+    return [F.try_variant_get(v, f"$.{obj}.{member}", "string").alias(name)
+            for name, obj, member in paths]
 
-def json_attr(attrs: Column | str, path: str) -> Column:
-    """A single payload field by dotted path, e.g. ``channel.card_level``.
 
-    Prefer :func:`payload_fields` when several paths are read from one row;
-    it parses the payload once for all of them.
-    """
-    obj, member = path.split(".", 1)
-    return decode_payload(attrs, [(member, obj, member)])[obj][member].alias(member)
+def json_attr(attrs: Column | str, path: str) -> Column:
+    """A single payload field by dotted path, e.g. ``channel.card_level``."""
+    return F.try_variant_get(payload_variant(attrs), f"$.{path}", "string").alias(path.split(".")[-1])
 
 
 def strip_spaces(c: Column | str) -> Column:

@@ -37,7 +37,7 @@ from tellerframe.operators.quality import (
     row_count,
 )
 from tellerframe.operators.quality import failing_checks
-from tellerframe.session import run_folder
+from tellerframe.session import run_folder, shared_dir
 from tellerframe.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -158,16 +158,22 @@ def region_atm_map_checked(spark: SparkSession, data_dir: str):
     """The region map with its checks: code conflicts, machine conflicts, and totals.
 
     Returns (map, code_region_conflicts, machine_zip_conflicts, reconciliation).
+    The machine pairs and the code mapping are small derived tables used
+    several times; they are checkpointed once, so the events are scanned
+    and their payloads parsed a single time.
     """
+    shared_dir(spark)
     atm = _atm(spark, data_dir)
     profiles = read_table(spark, data_dir, "customer_profile")
-    pairs = machine_pairs(atm)
-    rmap = region_machines(pairs, postal_mapping(spark, data_dir))
+    pairs = machine_pairs(atm).checkpoint()
+    mapping = postal_mapping(spark, data_dir).checkpoint()
+    rmap = region_machines(pairs, mapping)
     checks = reconcile([("machines_per_region",
                          rmap.agg(F.coalesce(F.sum("machine_count"), F.lit(0))), row_count(pairs))])
     return (rmap,
-            dependency_violations(profiles, "contact_code", "contact_loc", "regions", "region_count"),
-            dependency_violations(atm, "channel_id", "address_zipcode", "zipcodes", "zip_count"),
+            dependency_violations(profile_pairs(profiles), "contact_code", "contact_loc", "regions",
+                                  "region_count"),
+            dependency_violations(pairs, "channel_id", "address_zipcode", "zipcodes", "zip_count"),
             checks)
 
 

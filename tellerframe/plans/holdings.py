@@ -39,15 +39,21 @@ def _body(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest(spark: SparkSession, data_dir: str, with_tenure: bool, name: str) -> DataFrame:
-    """Clean the file into a Parquet table and a reject table; return the clean rows."""
+    """Clean the file into a Parquet table and a reject table; return the clean rows.
+
+    The text is split once; one write partitioned by ``accepted`` stores both
+    the clean rows and the rejected lines (with their ``line_no``).
+    """
     folder = run_folder(spark, name)
-    parsed = parse_holdings(_body(spark, data_dir))
-    save_table(parsed, f"{folder}/parsed")
-    parsed = load_table(spark, f"{folder}/parsed")
-    save_table(parsed.where("NOT accepted").select("line_no", "line"), f"{folder}/rejects")
     cols = ["fecha_dato", "ncodpers"] + (["fecha_alta"] if with_tenure else []) + HOLDINGS_FLAGS
-    save_table(parsed.where("accepted").select(*cols), f"{folder}/clean")
-    return load_table(spark, f"{folder}/clean")
+    parsed = parse_holdings(_body(spark, data_dir))
+    save_table(parsed.select("line_no", "line", *cols, "accepted"), folder, partition_by=["accepted"])
+    return spark.read.parquet(folder).where("accepted").select(*cols)
+
+
+def rejected_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of an ingest run that gave no row, with their ``line_no``."""
+    return spark.read.parquet(folder).where("NOT accepted").select("line_no", "line")
 
 
 def ingest_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
