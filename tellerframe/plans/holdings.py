@@ -8,6 +8,7 @@ pruning instead of splitting the text again.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tellerframe.operators.cohorts import (
     cohort_at,
@@ -48,12 +49,13 @@ def ingest(spark: SparkSession, data_dir: str, with_tenure: bool, name: str) ->
     cols = ["fecha_dato", "ncodpers"] + (["fecha_alta"] if with_tenure else []) + HOLDINGS_FLAGS
     parsed = parse_holdings(_body(spark, data_dir))
     save_table(parsed.select("line_no", "line", *cols, "accepted"), folder, partition_by=["accepted"])
-    return spark.read.parquet(folder).where("accepted").select(*cols)
+    # Partition values are read back as text.
+    return spark.read.parquet(folder).where(F.col("accepted").cast("boolean")).select(*cols)
 
 
 def rejected_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Lines of an ingest run that gave no row, with their ``line_no``."""
-    return spark.read.parquet(folder).where("NOT accepted").select("line_no", "line")
+    return spark.read.parquet(folder).where(~F.col("accepted").cast("boolean")).select("line_no", "line")
 
 
 def ingest_holdings(spark: SparkSession, data_dir: str) -> DataFrame:
