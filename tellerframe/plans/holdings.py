@@ -181,3 +181,18 @@ u AS (UNPIVOT clean ON {", ".join(HOLDINGS_FLAGS)} INTO NAME product VALUE v)
 SELECT fecha_dato, product, COUNT(DISTINCT ncodpers) AS holders
 FROM u WHERE v <> 0 GROUP BY fecha_dato, product
 """
+
+
+def holdings_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of the holdings file that give no row (wrong width or a bad flag), with line_no."""
+    folder = run_folder(spark, "holdings_rejects")
+    parsed = parse_holdings(_body(spark, data_dir))
+    save_table(parsed.select("line_no", "line", "accepted"), folder, partition_by=["accepted"])
+    return rejected_lines(spark, folder)
+
+
+HOLDINGS_REJECTS_SQL = f"""
+WITH {_CLEAN_VIEW_SQL}
+SELECT fl.line_no, b.line FROM fl JOIN body b ON b.line_no = fl.line_no
+WHERE NOT (len(parts) IN (48, 49) AND len(list_filter(flags, lambda x: x IS NULL)) = 0)
+"""

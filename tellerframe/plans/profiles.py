@@ -319,3 +319,18 @@ FROM p JOIN l o ON o.customer_id = p.customer_id AND o.partition_time = p.prev_t
        JOIN l n ON n.customer_id = p.customer_id AND n.partition_time = p.time
 WHERE p.prev_time IS NOT NULL AND o.contact_loc IS DISTINCT FROM n.contact_loc
 """
+
+
+def region_customer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile rows per (region, customer): the long form of the region customer lists.
+
+    One row per pair instead of one list per region, so a region holding a
+    large share of the rows never has to fit in a single row.
+    """
+    return (_profiles(spark, data_dir).groupBy("contact_loc", "customer_id")
+            .agg(F.count(F.lit(1)).alias("entries")))
+
+
+REGION_CUSTOMER_COUNTS_SQL = """
+SELECT contact_loc, customer_id, COUNT(*) AS entries FROM customer_profile GROUP BY contact_loc, customer_id
+"""
