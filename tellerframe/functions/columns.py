@@ -81,10 +81,13 @@ def split_anchored(c: Column | str, head: int, tail: int, sep: str = ",") -> tup
 
 def flag_or_null(c: Column | str) -> Column:
     """Product flag text to an integer: empty or ``NA`` give 0, a base-10
-    integer its value, anything else NULL (the caller rejects the line)."""
+    integer its value, anything else NULL (the caller rejects the line).
+
+    ``try_cast`` accepts only integer text (``1.0``, ``1e2`` and overflowing
+    values give NULL), so no pattern match is needed.
+    """
     x = _col(c)
-    return (F.when(x.isin("", "NA"), F.lit(0))
-            .when(x.rlike("^[+-]?[0-9]+$"), x.try_cast("int")))
+    return F.when(x.isin("", "NA"), F.lit(0)).otherwise(x.try_cast("int"))
 
 
 def log_score(c: Column | str, eps: float = 1e-4) -> Column:

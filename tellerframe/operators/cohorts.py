@@ -80,12 +80,12 @@ def product_changes(holdings: DataFrame, key: str = "ncodpers", date_col: str =
 
     Distinct rows are grouped per customer and month; each month after a
     customer's first is compared with the latest earlier one, every row of
-    the earlier month against every row of the later. Rows are partitioned by
-    customer once; the grouping and the window reuse that partitioning.
+    the earlier month against every row of the later. Repeated lines are
+    combined before the shuffle, and the window runs on one row per
+    customer and month.
     """
-    rows = holdings.select(key, date_col, *HOLDINGS_FLAGS).repartition(key).distinct()
-    per_month = rows.groupBy(key, date_col).agg(
-        F.collect_list(F.array(*[F.col(n) for n in HOLDINGS_FLAGS])).alias("cur"))
+    per_month = holdings.groupBy(key, date_col).agg(
+        F.collect_set(F.array(*[F.col(n) for n in HOLDINGS_FLAGS])).alias("cur"))
     w = Window.partitionBy(key).orderBy(date_col)
     paired = (per_month.select(key, date_col, "cur", F.lag("cur").over(w).alias("prev"))
               .where(F.col("prev").isNotNull()))

@@ -1,8 +1,9 @@
 """Customer history across snapshots: ages, region moves and the current profile.
 
-Per-customer work is keyed by ``customer_id`` and kept to one shuffle: rows
-are hash-partitioned by customer once, and both the per-snapshot grouping
-and the window over a customer's snapshots reuse that partitioning.
+Per-customer work first reduces rows to one per (customer, snapshot) with
+map-side combining, so a customer with very many rows never reaches a
+single task unreduced; the window over a customer's snapshots then runs on
+that small table.
 """
 
 from __future__ import annotations
@@ -45,8 +46,7 @@ def location_moves(profiles: DataFrame, loc: str = "contact_loc") -> DataFrame:
     (old, new) region pair.
     """
     rows = (profiles.select("customer_id", "partition_time", loc)
-            .where(F.col("partition_time").isNotNull())
-            .repartition("customer_id"))
+            .where(F.col("partition_time").isNotNull()))
     per_snapshot = rows.groupBy("customer_id", "partition_time").agg(
         F.collect_set(F.struct(F.col(loc).alias("v"))).alias("locs"))
     w = Window.partitionBy("customer_id").orderBy("partition_time")

@@ -9,10 +9,11 @@ position in both cases. Values are padded with spaces, which are removed.
 
 from __future__ import annotations
 
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tellerframe.functions.columns import flag_or_null, strip_spaces
+from tellerframe.functions.columns import strip_spaces
 from tellerframe.schemas import (
     HOLDINGS_CUSTOMER_FIELD,
     HOLDINGS_DATE_FIELD,
@@ -50,30 +51,41 @@ def field_widths(lines: DataFrame, expected: int = 48, line: str = "line") -> Da
             .select("width", "lines", (F.col("width") != expected).alias("unexpected")))
 
 
+def flag_values(tail):
+    """The flag fields as ``array<int>``: empty and ``NA`` become 0, integer text
+    its value, anything else a NULL element.
+
+    Empty and ``NA`` fields are rewritten to ``0`` in the joined text, then
+    the array is cast once; ``try_cast`` accepts only integer text, so
+    ``1.0``, ``x`` and overflowing values give NULL.
+    """
+    joined = F.array_join(tail, ",")
+    normalised = F.regexp_replace(joined, "(^|,)(NA)?(?=,|$)", "$10")
+    return F.split(normalised, ",", -1).try_cast("array<int>")
+
+
 def parse_holdings(lines: DataFrame, line: str = "line") -> DataFrame:
     """Split header-free lines into typed fields and mark which lines are accepted.
 
     Output: ``line_no`` (when present), ``line``, ``fecha_dato``, ``ncodpers``,
     ``fecha_alta``, the 24 integer flags and ``accepted``. A line is accepted
     when it has 48 or 49 fields and every flag is empty, ``NA`` or an integer.
+    The flags are parsed as one array expression, which keeps the generated
+    code small whether the rows are filtered or projected.
     """
     keep = [c for c in ("line_no",) if c in lines.columns]
+    k = len(HOLDINGS_FLAGS)
     parts = F.split(strip_spaces(F.col(line)), ",", -1)
     staged = lines.select(*keep, F.col(line).alias("line"), parts.alias("parts"))
-    flags = F.transform(F.slice(F.col("parts"), -len(HOLDINGS_FLAGS), len(HOLDINGS_FLAGS)),
-                        flag_or_null)
-    staged = staged.select(
+    staged = staged.select(*keep, "line", "parts", flag_values(F.slice("parts", -k, k)).alias("vals"))
+    accepted = F.coalesce(F.size("parts").isin(*HOLDINGS_WIDTHS) & (F.size(F.array_compact("vals")) == k),
+                          F.lit(False))
+    return staged.select(
         *keep, "line",
         F.get("parts", HOLDINGS_DATE_FIELD).alias("fecha_dato"),
         F.get("parts", HOLDINGS_CUSTOMER_FIELD).alias("ncodpers"),
         F.get("parts", HOLDINGS_JOIN_DATE_FIELD).alias("fecha_alta"),
-        flags.alias("flags"),
-        F.size("parts").isin(*HOLDINGS_WIDTHS).alias("width_ok"),
-    )
-    accepted = F.col("width_ok") & ~F.exists("flags", lambda f: f.isNull())
-    return staged.select(
-        *keep, "line", "fecha_dato", "ncodpers", "fecha_alta",
-        *[F.get("flags", i).alias(name) for i, name in enumerate(HOLDINGS_FLAGS)],
+        *[F.get("vals", i).alias(name) for i, name in enumerate(HOLDINGS_FLAGS)],
         accepted.alias("accepted"),
     )
 
