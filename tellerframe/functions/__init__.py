@@ -1,6 +1,7 @@
 """Column expressions used across the jobs; all run inside the JVM."""
 
 from tellerframe.functions.columns import (
+    cast_fields,
     count_matches,
     distinct_size,
     flag_or_null,
@@ -14,6 +15,7 @@ from tellerframe.functions.columns import (
 )
 
 __all__ = [
+    "cast_fields",
     "count_matches",
     "distinct_size",
     "flag_or_null",

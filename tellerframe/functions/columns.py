@@ -79,6 +79,16 @@ def split_anchored(c: Column | str, head: int, tail: int, sep: str = ",") -> tup
     return first, middle, last
 
 
+def cast_fields(parts: Column | str, types: Sequence[tuple[str, str]]) -> list[Column]:
+    """Positional fields of an array as typed, named Columns; empty text is NULL.
+
+    ``types`` lists (name, Spark type) in field order. Casts are safe: text
+    that is not a valid value gives NULL.
+    """
+    p = _col(parts)
+    return [F.nullif(F.get(p, i), F.lit("")).try_cast(t).alias(name) for i, (name, t) in enumerate(types)]
+
+
 def flag_or_null(c: Column | str) -> Column:
     """Product flag text to an integer: empty or ``NA`` give 0, a base-10
     integer its value, anything else NULL (the caller rejects the line).

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tellerframe.functions.columns import payload_fields
+from tellerframe.functions.columns import json_attr, payload_fields
 from tellerframe.operators.profiling import group_set
 
 DEFAULT_REGION = "O"
@@ -28,6 +28,12 @@ def with_payload(events: DataFrame) -> DataFrame:
     return events.select("*", *payload_fields("attrs"))
 
 
+def filter_attr(events: DataFrame, path: str, equals: str | None = None) -> DataFrame:
+    """Events whose payload field at ``path`` is present (or equals ``equals``, as text)."""
+    value = json_attr("attrs", path)
+    return events.where(value.isNotNull() if equals is None else value == F.lit(equals))
+
+
 def atm_rows(events: DataFrame) -> DataFrame:
     """ATM feed rows with their payload fields."""
     return with_payload(feed_rows(events, "atm"))

@@ -37,6 +37,16 @@ def standardize(df: DataFrame, cols: Sequence[str] = SCORES, out: str = "scaled"
             .select(*df.columns, F.array(*scaled).alias(out)))
 
 
+def assemble_features(df: DataFrame, cols: Sequence[str] = SCORES, out: str = "features") -> DataFrame:
+    """Pack score columns into one vector column."""
+    return VectorAssembler(inputCols=list(cols), outputCol=out).transform(df)
+
+
+def standardize_vectors(df: DataFrame, vec: str = "features", out: str = "scaled_features") -> DataFrame:
+    """Centre and scale a vector column to unit sample deviation (Spark ML scaler)."""
+    return StandardScaler(inputCol=vec, outputCol=out, withMean=True, withStd=True).fit(df).transform(df)
+
+
 def segment_pipeline(cols: Sequence[str] = SCORES, k: int = 2, seed: int = 1,
                      max_iter: int = 200) -> Pipeline:
     """Assembler, standard scaler (mean and sample deviation) and k-means as one pipeline.

@@ -5,11 +5,13 @@ from tellerframe.sources.holdings import (
     drop_header,
     field_widths,
     header_line,
+    read_holdings,
 )
 from tellerframe.sources.raw import (
     parse_event_lines,
     read_event_feeds,
     read_lines,
+    read_partition,
     read_profiles,
     event_columns,
 )
@@ -29,7 +31,9 @@ __all__ = [
     "load_table",
     "parse_event_lines",
     "read_event_feeds",
+    "read_holdings",
     "read_lines",
+    "read_partition",
     "read_profiles",
     "read_table",
     "run_sql",

@@ -10,7 +10,7 @@ position in both cases. Values are padded with spaces, which are removed.
 from __future__ import annotations
 
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tellerframe.functions.columns import strip_spaces
@@ -104,3 +104,10 @@ def rejected_holdings(lines: DataFrame, line: str = "line") -> DataFrame:
     parsed = parse_holdings(lines, line)
     keep = [c for c in ("line_no",) if c in parsed.columns]
     return parsed.where(~F.col("accepted")).select(*keep, "line")
+
+
+def read_holdings(spark: SparkSession, path: str, with_tenure: bool = False) -> DataFrame:
+    """Clean a raw holdings CSV file: the first line is the header, and every
+    repeat of it is dropped before parsing."""
+    lines = spark.read.text(path).withColumnRenamed("value", "line")
+    return clean_holdings(drop_header(lines, header_line(lines, order=None)), with_tenure)

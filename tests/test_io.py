@@ -142,3 +142,33 @@ def test_stream_restart_neither_loses_nor_repeats_a_file(spark, scratch_dir):
     want = Counter((a, ch) for b in batches for a, ch, th, _ in b if th == "atm" and a and ch)
     assert {(r["actor_id"], r["channel_id"]): r["events"] for r in edges.collect()} == dict(want)
     assert edges.where(F.col("actor_id").isNull()).count() == 0
+
+
+def test_partition_reader_and_holdings_file(spark, scratch_dir):
+    from tellerframe.sources.holdings import read_holdings
+    from tellerframe.sources.raw import read_partition
+    root = _new_dir(scratch_dir)
+    folder = f"{root}/cctxn/partition_time=3696969600"
+    os.makedirs(folder)
+    with open(f"{folder}/a.txt", "w", encoding="utf-8") as fh:
+        fh.write(STRING_FORM + "\n" + OBJECT_FORM + "\n")
+    part = read_partition(spark, root, "cctxn", 3696969600)
+    assert part.count() == 2 and part.columns[-1] == "partition_time"
+    header = ",".join(["fecha_dato", "ncodpers"] + [f"a{i}" for i in range(22)] + [f"f{i}" for i in range(24)])
+    line = ",".join(["2015-01-28", "  7"] + ["x"] * 22 + ["0"] * 23 + ["1"])
+    path = f"{root}/holdings.csv"
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write("\n".join([header, line, header, line]) + "\n")
+    rows = read_holdings(spark, path).collect()
+    assert len(rows) == 2 and rows[0]["ncodpers"] == "7" and rows[0]["ind_recibo_ult1"] == 1
+
+
+def test_filter_attr_and_cast_fields(spark):
+    from tellerframe.functions import cast_fields
+    from tellerframe.operators.geography import filter_attr
+    df = spark.createDataFrame([(OBJECT_FORM.split(",", 8)[8].rsplit(",", 2)[0],), ('{"channel":{}}',)], "attrs string")
+    assert filter_attr(df, "channel.card_level").count() == 1
+    assert filter_attr(df, "channel.card_level", "gold").count() == 1
+    arr = spark.createDataFrame([(["a", "12", "", "x"],)], "p array<string>")
+    row = arr.select(*cast_fields("p", [("s", "string"), ("n", "bigint"), ("e", "bigint"), ("bad", "int")])).first()
+    assert (row["s"], row["n"], row["e"], row["bad"]) == ("a", 12, None, None)
