@@ -172,3 +172,11 @@ def test_filter_attr_and_cast_fields(spark):
     arr = spark.createDataFrame([(["a", "12", "", "x"],)], "p array<string>")
     row = arr.select(*cast_fields("p", [("s", "string"), ("n", "bigint"), ("e", "bigint"), ("bad", "int")])).first()
     assert (row["s"], row["n"], row["e"], row["bad"]) == ("a", 12, None, None)
+
+
+def test_command_line_lists_every_job(capsys):
+    from tellerframe.__main__ import main
+    from tellerframe.plans.catalog import JOBS
+    assert main(["list"]) == 0
+    out = capsys.readouterr().out.splitlines()
+    assert len(out) == len(JOBS) and all(": " in line for line in out)
