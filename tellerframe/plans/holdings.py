@@ -196,3 +196,22 @@ WITH {_CLEAN_VIEW_SQL}
 SELECT fl.line_no, b.line FROM fl JOIN body b ON b.line_no = fl.line_no
 WHERE NOT (len(parts) IN (48, 49) AND len(list_filter(flags, lambda x: x IS NULL)) = 0)
 """
+
+
+def _change_list_sql(before: str, after: str) -> str:
+    items = ", ".join(f"CASE WHEN {before}.{n} = 0 AND {after}.{n} <> 0 THEN '{n}' END" for n in HOLDINGS_FLAGS)
+    return f"list_sort(list_filter([{items}], lambda x: x IS NOT NULL))"
+
+
+HOLDINGS_PRODUCT_CHANGES_SQL = f"""
+WITH {_CLEAN_VIEW_SQL},
+d AS (SELECT DISTINCT * FROM clean),
+m AS (SELECT DISTINCT ncodpers, fecha_dato FROM d),
+p AS (SELECT ncodpers, fecha_dato,
+             LAG(fecha_dato) OVER (PARTITION BY ncodpers ORDER BY fecha_dato) AS prev FROM m),
+ch AS (SELECT c.ncodpers, c.fecha_dato, {_change_list_sql("o", "c")} AS added,
+              {_change_list_sql("c", "o")} AS dropped
+       FROM p JOIN d c ON c.ncodpers = p.ncodpers AND c.fecha_dato = p.fecha_dato
+              JOIN d o ON o.ncodpers = p.ncodpers AND o.fecha_dato = p.prev)
+SELECT * FROM ch WHERE len(added) > 0 OR len(dropped) > 0
+"""

@@ -70,6 +70,7 @@ CASES = [
     (holdings.ingest_holdings_with_tenure, holdings.INGEST_HOLDINGS_WITH_TENURE_SQL),
     (holdings.holdings_field_widths, holdings.HOLDINGS_FIELD_WIDTHS_SQL),
     (holdings.holdings_rejects, holdings.HOLDINGS_REJECTS_SQL),
+    (holdings.holdings_product_changes, holdings.HOLDINGS_PRODUCT_CHANGES_SQL),
     (profiles.region_customer_counts, profiles.REGION_CUSTOMER_COUNTS_SQL),
 ]
 
