@@ -102,3 +102,22 @@ SCORE_COLUMNS = [("cctxn_score", "cc_txn"), ("atm_score", "atm"),
 def log_scores(status: DataFrame, key: str = "actor_id", eps: float = 1e-4) -> DataFrame:
     """ln(count + eps) per feed, a NULL count counting as zero."""
     return status.select(key, *[log_score(src, eps).alias(name) for name, src in SCORE_COLUMNS])
+
+
+def late_arrivals(events: DataFrame, time: str = "action_time", part: str = "partition_time",
+                  feed: str = "theme") -> DataFrame:
+    """Rows per feed and load partition, and how many were done before the previous partition.
+
+    A load partition delivers the events of the period since the previous
+    partition time; a row whose ``action_time`` is on or before that earlier
+    time arrived late. The partition sequence comes from the distinct
+    partition times (a few rows), joined back to the events; the first
+    partition has no earlier one and no late rows.
+    """
+    times = events.select(part).where(F.col(part).isNotNull()).distinct()
+    prev = times.select(part, F.lag(part).over(Window.orderBy(part)).alias("_prev"))
+    tagged = events.select(feed, part, time).join(prev, part, "left")
+    late = F.col(time) <= F.col("_prev")
+    return (tagged.groupBy(feed, part)
+            .agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.coalesce(late, F.lit(False))).alias("late_rows"))
+            .withColumn("late_share", F.col("late_rows") / F.col("rows")))

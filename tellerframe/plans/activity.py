@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tellerframe.operators.activity import (
     activity_counts,
     actor_status,
+    late_arrivals,
     log_scores,
     product_transitions,
     snapshot_pair,
@@ -105,6 +106,11 @@ def segment_projection_2d(spark: SparkSession, data_dir: str) -> DataFrame:
     return project_2d(load_table(spark, path))
 
 
+def late_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per feed and load partition, with how many arrived a partition late."""
+    return late_arrivals(read_table(spark, data_dir, "bank_event"))
+
+
 _COUNTS_SQL = """
 SELECT actor_id,
        NULLIF(COUNT(*) FILTER (WHERE theme = 'cc_txn'), 0) AS cc_txn,
@@ -166,7 +172,18 @@ SELECT actor_id, cctxn_score, atm_score, cti_score, mybank_score,
 FROM sc, m
 """
 
+LATE_EVENTS_SQL = """
+WITH t AS (SELECT DISTINCT partition_time FROM bank_event WHERE partition_time IS NOT NULL),
+p AS (SELECT partition_time, LAG(partition_time) OVER (ORDER BY partition_time) AS prev FROM t)
+SELECT e.theme, e.partition_time, COUNT(*) AS rows,
+       COUNT(*) FILTER (WHERE e.action_time <= p.prev) AS late_rows,
+       COUNT(*) FILTER (WHERE e.action_time <= p.prev) / COUNT(*) AS late_share
+FROM bank_event e LEFT JOIN p ON e.partition_time = p.partition_time
+GROUP BY e.theme, e.partition_time
+"""
+
 __all__ = [
+    "late_events",
     "SCORES",
     "activity_log_scores",
     "channel_activity_counts",

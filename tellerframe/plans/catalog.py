@@ -14,6 +14,7 @@ JOBS: dict[str, Job] = {
     # Activity and segments.
     "channel_activity_counts": activity.channel_activity_counts,
     "channel_activity_status": activity.channel_activity_status,
+    "late_events": activity.late_events,
     "product_transitions": activity.product_transitions_job,
     "activity_log_scores": activity.activity_log_scores,
     "standardized_features": activity.standardized_features,
