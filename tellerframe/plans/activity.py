@@ -8,7 +8,6 @@ the tables as views; the tests run them on DuckDB and compare.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tellerframe.operators.activity import (
     activity_counts,

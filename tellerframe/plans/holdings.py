@@ -27,7 +27,7 @@ from tellerframe.sources.holdings import (
     header_line,
     parse_holdings,
 )
-from tellerframe.sources.tables import load_table, read_table, save_table
+from tellerframe.sources.tables import read_table, save_table
 
 # The reporting date of the cohort jobs and the join-date cutoff of the member jobs.
 REPORTING_DATE = "2021-01-28"
