@@ -27,7 +27,7 @@ from tellerframe.sources.holdings import (
     header_line,
     parse_holdings,
 )
-from tellerframe.sources.tables import read_table, save_table
+from tellerframe.sources.tables import read_table, save_table, spread
 
 # The reporting date of the cohort jobs and the join-date cutoff of the member jobs.
 REPORTING_DATE = "2021-01-28"
@@ -36,7 +36,7 @@ CUTOFF_DATE = "2021-01-28"
 
 def _body(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_table(spark, data_dir, "holdings_lines")
-    return drop_header(lines, header_line(lines))
+    return spread(drop_header(lines, header_line(lines)))
 
 
 def ingest(spark: SparkSession, data_dir: str, with_tenure: bool, name: str) -> DataFrame:
