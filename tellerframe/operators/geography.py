@@ -136,19 +136,30 @@ def dot_lines(edges: DataFrame, quote: bool = False) -> DataFrame:
     return pairs.select(F.concat_ws(" -> ", "actor_id", "channel_id").alias("line"))
 
 
-def shared_customers(atm: DataFrame) -> DataFrame:
+def shared_customers(atm: DataFrame, chunk: int = 1024) -> DataFrame:
     """ATM pairs (a < b) and the number of distinct customers who used both.
 
-    Works on distinct (customer, machine) pairs, so a customer's repeated
-    visits never multiply; each pair row contributes exactly one shared
-    customer, so the final count needs no distinct. The self-join is on the
-    customer: adaptive execution splits a customer with unusually many
-    machines across tasks.
+    Works on distinct (customer, machine) pairs, so repeated visits never
+    multiply, and each joined row contributes exactly one shared customer.
+
+    The self-join on the customer emits m*(m-1)/2 rows for a customer with m
+    machines, all in one task if left alone, while that customer's input is
+    only m small rows (too small for skew detection by size). Customers with
+    more than ``chunk`` machines are therefore split: their first-side rows
+    are spread over ceil(m / chunk) buckets by machine, and their
+    second-side rows are copied to each bucket, so every task pairs at most
+    about ``chunk`` machines with the customer's others. Customers with
+    fewer machines use one bucket and are not copied.
     """
     pairs = usage_rows(atm).select("actor_id", "channel_id").distinct()
-    a = pairs.select("actor_id", F.col("channel_id").alias("machine_a"))
-    b = pairs.select("actor_id", F.col("channel_id").alias("machine_b"))
-    return (a.join(b, "actor_id").where(F.col("machine_a") < F.col("machine_b"))
+    sizes = pairs.groupBy("actor_id").agg(
+        F.ceil(F.count(F.lit(1)) / F.lit(chunk)).cast("int").alias("_buckets"))
+    sized = pairs.join(sizes, "actor_id")
+    a = sized.select("actor_id", F.col("channel_id").alias("machine_a"),
+                     F.pmod(F.xxhash64("channel_id"), F.col("_buckets")).cast("int").alias("_bucket"))
+    b = sized.select("actor_id", F.col("channel_id").alias("machine_b"),
+                     F.explode(F.sequence(F.lit(0), F.col("_buckets") - 1)).alias("_bucket"))
+    return (a.join(b, ["actor_id", "_bucket"]).where(F.col("machine_a") < F.col("machine_b"))
             .groupBy("machine_a", "machine_b").agg(F.count(F.lit(1)).alias("shared")))
 
 

@@ -213,3 +213,15 @@ def test_product_changes(holdings_lines):
     changes = cohorts.product_changes(clean)
     assert rows(changes, "ncodpers", "fecha_dato", "added", "dropped") == [
         ("10", "2015-03-28", ["ind_recibo_ult1"], ["ind_ahor_fin_ult1"])]
+
+
+def test_shared_customers_split_hot_customers(spark):
+    # Made-up usage: one customer with many machines, others with few.
+    rows = [("hot", f"m{i:02d}") for i in range(40)] + [("c1", "m01"), ("c1", "m02"), ("c2", "m02"), ("c2", "m39")]
+    events = spark.createDataFrame(
+        [("cust", a, "x", 1, "o", "o", "atm", ch, "{}", "atm", 1) for a, ch in rows + rows[:5]], EVENT_SCHEMA)
+    whole = {(r[0], r[1]): r[2] for r in geography.shared_customers(events).collect()}
+    split = {(r[0], r[1]): r[2] for r in geography.shared_customers(events, chunk=7).collect()}
+    assert whole == split
+    assert len(whole) == 40 * 39 // 2
+    assert whole[("m01", "m02")] == 2 and whole[("m02", "m39")] == 2
