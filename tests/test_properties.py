@@ -203,3 +203,18 @@ def test_product_changes_match_brute_force(spark):
                         expected[(cust, cur, added, dropped)] += 1
     got = Counter((r[0], r[1], tuple(r[2]), tuple(r[3])) for r in holdings_product_changes(spark, folder).collect())
     assert got == expected
+
+
+def test_segment_centers_are_cluster_means(spark):
+    folder = data_dir("sf0.01")
+    centers = {r["prediction"]: np.array(r["center"]) for r in activity.segment_centers_job(spark, folder).collect()}
+    seg = activity.customer_segments(spark, folder).toPandas()
+    std = activity.standardized_features(spark, folder).toPandas()
+    scores = ["cctxn_score", "atm_score", "cti_score", "mybank_score"]
+    key = std[scores].round(12).astype(str).agg("|".join, axis=1)
+    scaled = {k: np.array(v) for k, v in zip(key, std["scaled"])}
+    x = np.array([scaled[k] for k in seg[scores].round(12).astype(str).agg("|".join, axis=1)])
+    pred = seg["prediction"].to_numpy()
+    assert sorted(centers) == [0, 1]
+    for c in (0, 1):
+        assert np.allclose(centers[c], x[pred == c].mean(axis=0), atol=1e-6)
