@@ -189,19 +189,23 @@ def bfs(spark: SparkSession, g: Graph, from_cond: Column, to_cond: Column, max_h
     levels = [sources]
     visited = sources
     found = None
+    hit_ids = targets.withColumn("_target", F.lit(True))
     for k in range(1, max_hops + 1):
         nxt = (edges.join(levels[-1].withColumnRenamed("id", "src"), "src", "left_semi")
                .select(F.col("dst").alias("id")).distinct()
                .join(visited, "id", "left_anti")
+               .join(hit_ids, "id", "left")
                .checkpoint())
-        if nxt.isEmpty():
+        # One job answers both stop tests: is the level empty, and does it reach a target?
+        sizes = nxt.agg(F.count(F.lit(1)).alias("n"), F.count("_target").alias("hits")).first()
+        if sizes["n"] == 0:
             break
-        levels.append(nxt)
-        reached = nxt.join(targets, "id", "left_semi").checkpoint()
-        if not reached.isEmpty():
-            found = reached
+        level = nxt.select("id")
+        levels.append(level)
+        if sizes["hits"] > 0:
+            found = nxt.where(F.col("_target")).select("id")
             break
-        visited = visited.unionByName(nxt).checkpoint()
+        visited = visited.unionByName(level).checkpoint()
     if found is None:
         return spark.createDataFrame([], BFS_SCHEMA)
 

@@ -36,7 +36,6 @@ from tellerframe.operators.quality import (
     reconcile,
     row_count,
 )
-from tellerframe.operators.quality import failing_checks
 from tellerframe.session import run_folder, shared_dir
 from tellerframe.sources.tables import read_table
 
@@ -140,17 +139,20 @@ def region_atm_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Runs the map's checks first and logs any that fail, without stopping:
     codes under several regions, machines with several codes, and machine
-    counts per region against the number of machine pairs.
+    counts per region against the number of machine pairs. The checks are
+    gathered into one small table and read in one job.
     """
     rmap, code_conflicts, machine_conflicts, checks = region_atm_map_checked(spark, data_dir)
-    n_code = code_conflicts.count()
-    n_machine = machine_conflicts.count()
-    if n_code:
-        log.warning("%d postal codes are reported under several regions", n_code)
-    if n_machine:
-        log.warning("%d machines report several postal codes", n_machine)
-    for name in failing_checks(checks):
-        log.warning("region map check failed: %s", name)
+    summary = (checks.select("check", "ok", F.lit(0).cast("bigint").alias("n"))
+               .unionByName(row_count(code_conflicts, "n").select(
+                   F.lit("code_region_conflicts").alias("check"), F.lit(True).alias("ok"), "n"))
+               .unionByName(row_count(machine_conflicts, "n").select(
+                   F.lit("machine_zip_conflicts").alias("check"), F.lit(True).alias("ok"), "n")))
+    for row in summary.collect():
+        if not row["ok"]:
+            log.warning("region map check failed: %s", row["check"])
+        elif row["n"]:
+            log.warning("%s: %d keys with more than one value", row["check"], row["n"])
     return rmap
 
 

@@ -119,20 +119,24 @@ def members_total_check(p: DataFrame) -> DataFrame:
 
 
 def profile_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sizes, cardinalities, ambiguous codes and a region total check, one row per check."""
+    """Sizes, cardinalities, ambiguous codes and a region total check, one row per check.
+
+    The size and the four cardinalities come from one aggregate over the
+    table, stacked into rows.
+    """
     p = _profiles(spark, data_dir)
     card = cardinalities(p, customers="customer_id", regions="contact_loc", codes="contact_code",
                          region_code_pairs=["contact_loc", "contact_code"])
+    sizes = p.agg(F.count(F.lit(1)).alias("rows")).crossJoin(card)
+    names = ["rows", "customers", "regions", "codes", "region_code_pairs"]
+    stacked = sizes.select(F.expr(
+        "stack({}, {}) AS (check, value)".format(
+            len(names), ", ".join(f"'{n}', CAST({n} AS BIGINT)" for n in names))))
     ambiguous = row_count(dependency_violations(p, "contact_code", "contact_loc", "r", "n"))
-    return checks_table([
-        ("rows", row_count(p)),
-        ("customers", card.select("customers")),
-        ("regions", card.select("regions")),
-        ("codes", card.select("codes")),
-        ("region_code_pairs", card.select("region_code_pairs")),
+    return stacked.unionByName(checks_table([
         ("ambiguous_codes", ambiguous),
         ("region_total_ok", members_total_check(p)),
-    ])
+    ]))
 
 
 def _first_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
