@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -36,27 +35,27 @@ def build_session(master: str = "local[*]", app_name: str = "tellerframe",
 def shared_dir(spark: SparkSession) -> str:
     """The folder for checkpoints and written intermediate tables.
 
-    On a cluster this is the shared folder named by ``spark.checkpoint.dir``.
-    Only a local session without that setting gets a fresh private folder,
-    which is then registered as the checkpoint folder.
+    On a cluster this is the shared folder named by ``spark.checkpoint.dir``
+    (or the checkpoint folder already set on the context). Only a local
+    session with neither gets a fresh private folder, which then becomes the
+    context's checkpoint folder.
     """
+    sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
-        spark.sparkContext.setCheckpointDir(configured)
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(configured)
         return configured.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    existing = sc.getCheckpointDir()
+    if existing:
+        return existing.rstrip("/")
+    if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     path = tempfile.mkdtemp(prefix="tellerframe-")
-    spark.conf.set("spark.checkpoint.dir", path)
-    spark.sparkContext.setCheckpointDir(path)
+    sc.setCheckpointDir(path)
     return path
 
 
 def run_folder(spark: SparkSession, name: str) -> str:
-    """A new folder under the shared folder for one run of one job."""
-    base = shared_dir(spark)
-    path = f"{base}/{name}/{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    """A new path under the shared folder for one run of one job (the writers create it)."""
+    return f"{shared_dir(spark)}/{name}/{uuid.uuid4().hex[:12]}"
