@@ -26,12 +26,13 @@ ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateS
 
 def run_count_stream(spark: SparkSession, source: str, output: str, checkpoint: str,
                      keys: Sequence[str], where: Column, value: str = "events",
-                     schema: StructType = EVENT_SCHEMA, files_per_batch: int | None = 1,
+                     schema: StructType = EVENT_SCHEMA, files_per_batch: int | None = None,
                      file_format: str = "parquet") -> None:
     """Count rows per key over every file available under ``source``, then stop.
 
     Uses the ``availableNow`` trigger: all files present at start are
-    processed in batches of ``files_per_batch`` files, and the query ends.
+    processed, in batches of ``files_per_batch`` files when given (else the
+    source's default batch size), and the query ends.
     """
     if spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None:
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
@@ -60,7 +61,7 @@ def current_counts(spark: SparkSession, output: str, keys: Sequence[str],
 
 
 def feed_counts_stream(spark: SparkSession, source: str, output: str, checkpoint: str,
-                       themes: Sequence[str] = THEMES, files_per_batch: int | None = 1) -> DataFrame:
+                       themes: Sequence[str] = THEMES, files_per_batch: int | None = None) -> DataFrame:
     """Events per (actor, theme) over the listed themes, kept current as files arrive."""
     keys = ["actor_id", "theme"]
     run_count_stream(spark, source, output, checkpoint, keys, F.col("theme").isin(*themes),
@@ -69,7 +70,7 @@ def feed_counts_stream(spark: SparkSession, source: str, output: str, checkpoint
 
 
 def atm_usage_stream(spark: SparkSession, source: str, output: str, checkpoint: str,
-                     files_per_batch: int | None = 1) -> DataFrame:
+                     files_per_batch: int | None = None) -> DataFrame:
     """Customer-to-ATM edge weights, kept current as files arrive."""
     keys = ["actor_id", "channel_id"]
     where = ((F.col("theme") == "atm") & F.col("actor_id").isNotNull() & F.col("channel_id").isNotNull())

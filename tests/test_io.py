@@ -132,9 +132,9 @@ def test_stream_restart_neither_loses_nor_repeats_a_file(spark, scratch_dir):
 
     drop(0)
     drop(1)
-    feed_counts_stream(spark, source, f"{base}/out", f"{base}/ckpt")
+    feed_counts_stream(spark, source, f"{base}/out", f"{base}/ckpt", files_per_batch=1)
     drop(2)
-    result = feed_counts_stream(spark, source, f"{base}/out", f"{base}/ckpt")
+    result = feed_counts_stream(spark, source, f"{base}/out", f"{base}/ckpt", files_per_batch=1)
     expected = Counter((a, th) for b in batches for a, _, th, _ in b if th in ("cc_txn", "atm", "cti", "mybank"))
     assert {(r["actor_id"], r["theme"]): r["events"] for r in result.collect()} == dict(expected)
 
