@@ -59,9 +59,11 @@ def flag_values(tail):
     the array is cast once; ``try_cast`` accepts only integer text, so
     ``1.0``, ``x`` and overflowing values give NULL.
     """
-    joined = F.array_join(tail, ",")
-    normalised = F.regexp_replace(joined, "(^|,)(NA)?(?=,|$)", "$10")
-    return F.split(normalised, ",", -1).try_cast("array<int>")
+    # Every field is preceded by a comma, so each match consumes one and no
+    # match is empty (an empty match at the start would skip the next field).
+    joined = F.concat(F.lit(","), F.array_join(tail, ","))
+    normalised = F.regexp_replace(joined, ",(NA)?(?=,|$)", ",0")
+    return F.split(F.substring(normalised, 2, 1 << 30), ",", -1).try_cast("array<int>")
 
 
 def parse_holdings(lines: DataFrame, line: str = "line") -> DataFrame:

@@ -218,3 +218,47 @@ def test_segment_centers_are_cluster_means(spark):
     assert sorted(centers) == [0, 1]
     for c in (0, 1):
         assert np.allclose(centers[c], x[pred == c].mean(axis=0), atol=1e-6)
+
+
+def _python_holdings_rule(line):
+    parts = line.replace(" ", "").split(",")
+    if len(parts) not in (48, 49):
+        return None
+    flags = []
+    for f in parts[-24:]:
+        if f in ("", "NA"):
+            flags.append(0)
+        elif f.lstrip("+-").isdigit() and f.count("+") + f.count("-") <= 1 and f[0] in "+-0123456789":
+            v = int(f)
+            if not -2**31 <= v < 2**31:
+                return None
+            flags.append(v)
+        else:
+            return None
+    return (parts[0], parts[1], parts[6], *flags)
+
+
+def test_holdings_parse_matches_the_rule_on_random_lines(spark):
+    from tellerframe.sources.holdings import parse_holdings
+    from tellerframe.schemas import HOLDINGS_FLAGS
+    rnd = random.Random(7)
+    # Made-up lines: random widths, padding and flag texts, valid and not.
+    valid = ["0", "1", " 1", "", "NA", "2", "+1", "-3", " NA "]
+    invalid = ["x", "1.0", "99999999999", "1e2"]
+
+    def flag():
+        return rnd.choice(invalid) if rnd.random() < 0.01 else rnd.choice(valid)
+
+    lines = []
+    for i in range(400):
+        width = rnd.choice([1, 46, 47, 48, 48, 48, 49, 49, 50])
+        head = [f"2021-0{rnd.randint(1, 9)}-28", f"  {rnd.randint(1, 50)}"] + [rnd.choice(["a", " b", ""]) for _ in range(width)]
+        fields = (head[:max(width - 24, 0)] + [flag() for _ in range(min(24, width))])[:width]
+        lines.append((i, ",".join(fields)))
+    df = spark.createDataFrame(lines, "line_no bigint, line string")
+    got = {r["line_no"]: (r["fecha_dato"], r["ncodpers"], r["fecha_alta"], *[r[n] for n in HOLDINGS_FLAGS])
+           if r["accepted"] else None for r in parse_holdings(df).collect()}
+    want = {i: _python_holdings_rule(line) for i, line in lines}
+    assert got == want
+    accepted = sum(v is not None for v in want.values())
+    assert 100 < accepted < 400
