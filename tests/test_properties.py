@@ -262,3 +262,67 @@ def test_holdings_parse_matches_the_rule_on_random_lines(spark):
     assert got == want
     accepted = sum(v is not None for v in want.values())
     assert 100 < accepted < 400
+
+
+def _python_payload_rule(raw):
+    import json
+    try:
+        value = json.loads(raw)
+    except ValueError:
+        return None, None
+    if isinstance(value, str):
+        try:
+            inner = json.loads(value)
+        except ValueError:
+            inner = None
+        return value, inner if isinstance(inner, dict) else None
+    if isinstance(value, dict):
+        return raw, value
+    return None, None
+
+
+def test_event_payloads_match_the_plain_rule_on_random_lines(spark):
+    import json
+    from tellerframe.functions import payload_fields
+    from tellerframe.sources.raw import parse_event_lines
+    rnd = random.Random(11)
+    # Made-up payloads: both encodings, cut-off text, arrays, and values of several JSON types.
+    values = ["gold", "GOLD", 'Café "A"', "a, b & c", None, 7, True, "", "12345"]
+    lines, raws = [], []
+    for i in range(300):
+        obj = {"action": {"trans_type": rnd.choice(values)},
+               "channel": {"card_level": rnd.choice(values), "address_zipcode": rnd.choice(values)}}
+        if rnd.random() < 0.3:
+            obj["object"] = {"target_acct_nbr": rnd.choice(values), "memo": "x" * rnd.randint(0, 50)}
+        text = json.dumps(obj, ensure_ascii=rnd.random() < 0.5)
+        form = rnd.random()
+        if form < 0.5:
+            raw = json.dumps(text)
+        elif form < 0.8:
+            raw = text
+        elif form < 0.9:
+            raw = json.dumps(text[: rnd.randint(1, len(text) - 1)])
+        elif form < 0.95:
+            raw = text[: rnd.randint(1, len(text) - 1)]
+        else:
+            raw = json.dumps([1, 2])
+        raws.append(raw)
+        lines.append((f"cust,c{i},pay,{i},shop,s,card,k,{raw},cc_txn,{i}",))
+    parsed = parse_event_lines(spark.createDataFrame(lines, "value string"))
+    got = parsed.select("action_time", "attrs", *payload_fields("attrs")).orderBy("action_time").collect()
+
+    def text_of(v):
+        if v is None:
+            return None
+        if isinstance(v, bool):
+            return "true" if v else "false"
+        return str(v)
+
+    for row, raw in zip(got, raws):
+        attrs, obj = _python_payload_rule(raw)
+        assert row["attrs"] == attrs, raw
+        channel = (obj or {}).get("channel") or {}
+        assert row["card_level"] == text_of(channel.get("card_level")), raw
+        assert row["address_zipcode"] == text_of(channel.get("address_zipcode")), raw
+        assert row["trans_type"] == text_of(((obj or {}).get("action") or {}).get("trans_type")), raw
+        assert row["target_acct_nbr"] == text_of(((obj or {}).get("object") or {}).get("target_acct_nbr")), raw
