@@ -169,15 +169,25 @@ def location_moves_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def current_customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the snapshots in time order into a stored current table; return its final state.
 
-    Each merge reads the stored table and the next snapshot and writes a new
-    version of the table, so lineage stays one merge deep.
+    The profile table is scanned once: rows are reduced to one per
+    (customer, snapshot) and written partitioned by snapshot, so each merge
+    reads only its own partition. Each merge reads the stored table and the
+    next snapshot and writes a new version of the table, so lineage stays
+    one merge deep.
     """
     p = _profiles(spark, data_dir)
-    times = [r[0] for r in snapshot_times(p).select("partition_time").collect()]
     folder = run_folder(spark, "current_customer_profile")
+    others = [c for c in p.columns if c not in ("customer_id", "partition_time")]
+    reduced = (p.where(F.col("partition_time").isNotNull())
+               .groupBy("customer_id", "partition_time")
+               .agg(F.first(F.struct(*others)).alias("r"))
+               .select("customer_id", "r.*", "partition_time"))
+    save_table(reduced, f"{folder}/snapshots", partition_by=["partition_time"])
+    snapshots = spark.read.parquet(f"{folder}/snapshots").select(*p.columns)
+    times = [r[0] for r in snapshot_times(snapshots).select("partition_time").collect()]
     current = None
     for t in times:
-        merged = upsert_snapshot(current, snapshot(p, t))
+        merged = upsert_snapshot(current, snapshot(snapshots, t))
         path = f"{folder}/v_{t}"
         save_table(merged, path)
         current = load_table(spark, path)
