@@ -175,8 +175,11 @@ def bfs(spark: SparkSession, g: Graph, from_cond: Column, to_cond: Column, max_h
     """
     shared_dir(spark)
     e = g.edges if edge_cond is None else g.edges.where(edge_cond)
+    # Edges are hash-partitioned by source once and checkpointed with that
+    # partitioning, so each level's join only moves the (smaller) frontier.
     edges = (matchable_edges(Graph(g.vertices, e))
-             .select("src", "dst", "relationship").distinct().checkpoint())
+             .select("src", "dst", "relationship").distinct()
+             .repartition("src").checkpoint())
     sources = g.vertices.where(from_cond).select("id").distinct().checkpoint()
     targets = g.vertices.where(to_cond).select("id").distinct().checkpoint()
 
