@@ -35,7 +35,13 @@ def channel_activity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def status_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts joined to the start and end snapshots (unsorted)."""
+    """Counts joined to the start and end snapshots (unsorted).
+
+    ``bank_event`` holds the feeds already unioned (raw feed folders are read
+    as one table by ``sources.raw.read_event_feeds``, or joined with
+    ``operators.activity.union_feeds`` when read separately); reading it once
+    avoids one scan per feed.
+    """
     events = read_table(spark, data_dir, "bank_event").select("actor_id", "theme")
     profiles = read_table(spark, data_dir, "customer_profile")
     start, end = snapshot_pair(profiles)
