@@ -18,6 +18,7 @@ from tellerframe.operators.cohorts import (
     panel_balance,
     product_changes,
 )
+from tellerframe.operators.profiling import top_rows
 from tellerframe.schemas import HOLDINGS_FLAGS
 from tellerframe.session import run_folder
 from tellerframe.sources.holdings import (
@@ -89,7 +90,7 @@ def top_cohort_rows(spark: SparkSession, data_dir: str, n: int = 5, date: str =
     """First ``n`` cohort-history rows by customer number (then the other columns)."""
     rows = ingest(spark, data_dir, False, "top_cohort_rows")
     history = cohort_history(cohort_at(rows, date), rows)
-    return history.orderBy("ncodpers", "fecha_dato", *HOLDINGS_FLAGS).limit(n)
+    return top_rows(history, n, "ncodpers", "fecha_dato", *HOLDINGS_FLAGS)
 
 
 def existing_members_job(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF_DATE,

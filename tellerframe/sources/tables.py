@@ -19,8 +19,13 @@ def spread(df: DataFrame) -> DataFrame:
     tables the scan is already parallel and a shuffle would cost more than
     it saves.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if cores > 1 and df.rdd.getNumPartitions() == 1:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without a local context (remote clients) keep the scan as it is.
+        return df
+    if cores > 1 and splits == 1:
         return df.repartition(cores)
     return df
 
