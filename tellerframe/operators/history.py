@@ -39,29 +39,35 @@ def customer_age(profiles: DataFrame, offset: int = EPOCH_1900_OFFSET) -> DataFr
                        F.when(F.col("birth_time").isNotNull(), age).alias("age"))
 
 
-def location_moves(profiles: DataFrame, loc: str = "contact_loc") -> DataFrame:
-    """Customers whose region differs from their previous snapshot (NULL-safe).
-
-    One row per customer, consecutive snapshot pair and differing
-    (old, new) region pair.
+def value_moves(df: DataFrame, key: str, time: str, value: str,
+                old: str = "old_value", new: str = "new_value", prev: str = "prev_time",
+                now: str = "time") -> DataFrame:
+    """Keys whose ``value`` differs from their previous ``time`` (NULL-safe).
+
+    Each time after a key's first is compared with the key's latest earlier
+    time (gaps allowed); one row per key, consecutive pair of times and
+    differing (old, new) value pair. Rows are first reduced to one set of
+    values per (key, time), so the window runs on a small table.
     """
-    rows = (profiles.select("customer_id", "partition_time", loc)
-            .where(F.col("partition_time").isNotNull()))
-    per_snapshot = rows.groupBy("customer_id", "partition_time").agg(
-        F.collect_set(F.struct(F.col(loc).alias("v"))).alias("locs"))
-    w = Window.partitionBy("customer_id").orderBy("partition_time")
-    paired = per_snapshot.select(
-        "customer_id", F.col("partition_time").alias("time"), "locs",
-        F.lag("partition_time").over(w).alias("prev_time"),
-        F.lag("locs").over(w).alias("prev_locs")).where(F.col("prev_time").isNotNull())
+    rows = df.select(key, time, value).where(F.col(time).isNotNull())
+    per_time = rows.groupBy(key, time).agg(F.collect_set(F.struct(F.col(value).alias("v"))).alias("vals"))
+    w = Window.partitionBy(key).orderBy(time)
+    paired = per_time.select(
+        key, F.col(time).alias(now), "vals",
+        F.lag(time).over(w).alias(prev), F.lag("vals").over(w).alias("_prev_vals")).where(F.col(prev).isNotNull())
     moves = paired.select(
-        "customer_id", "prev_time", "time",
+        key, prev, now,
         F.explode(F.flatten(F.transform(
-            "prev_locs",
-            lambda o: F.transform(F.filter("locs", lambda n: ~n["v"].eqNullSafe(o["v"])),
-                                  lambda n: F.struct(o["v"].alias("old_loc"), n["v"].alias("new_loc"))))))
+            "_prev_vals",
+            lambda o: F.transform(F.filter("vals", lambda n: ~n["v"].eqNullSafe(o["v"])),
+                                  lambda n: F.struct(o["v"].alias(old), n["v"].alias(new))))))
         .alias("m"))
-    return moves.select("customer_id", "prev_time", "time", "m.old_loc", "m.new_loc")
+    return moves.select(key, prev, now, f"m.{old}", f"m.{new}")
+
+
+def location_moves(profiles: DataFrame, loc: str = "contact_loc") -> DataFrame:
+    """Customers whose contact region differs from their previous snapshot (NULL-safe)."""
+    return value_moves(profiles, "customer_id", "partition_time", loc, "old_loc", "new_loc")
 
 
 CURRENT_COLUMNS = PROFILE_COLUMNS + ["first_seen", "snapshots"]

@@ -24,6 +24,7 @@ from tellerframe.operators.geography import (
     usage_edges,
     with_payload,
 )
+from tellerframe.operators.history import value_moves
 from tellerframe.operators.profiling import (
     count_by,
     distinct_count_by,
@@ -236,6 +237,17 @@ def region_atm_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return region_usage(_atm(spark, data_dir), postal_mapping(spark, data_dir))
 
 
+def machine_zip_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ATMs whose postal code changes between consecutive load partitions.
+
+    Per machine, the postal codes reported in each load partition (non-null
+    codes only) are compared with those of the machine's previous partition;
+    one row per machine, partition pair and differing (old, new) code pair.
+    """
+    atm = _atm(spark, data_dir).where(F.col("channel_id").isNotNull() & F.col("address_zipcode").isNotNull())
+    return value_moves(atm, "channel_id", "partition_time", "address_zipcode", "old_zip", "new_zip")
+
+
 def atm_payload_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """ATM feed audit: sizes, distinct types and codes, dependency checks, events total."""
     atm = _atm(spark, data_dir)
@@ -444,3 +456,16 @@ UNION ALL SELECT 'zip_total_ok',
   (SELECT CASE WHEN SUM(events) = (SELECT n FROM s) THEN 1 ELSE 0 END
    FROM (SELECT address_zipcode, COUNT(*) AS events FROM atm GROUP BY address_zipcode))
 """
+
+MACHINE_ZIP_MOVES_SQL = f"""
+WITH {PAYLOAD_VIEW_SQL},
+z AS (SELECT DISTINCT channel_id, partition_time, address_zipcode FROM atm
+      WHERE channel_id IS NOT NULL AND address_zipcode IS NOT NULL AND partition_time IS NOT NULL),
+t AS (SELECT DISTINCT channel_id, partition_time FROM z),
+p AS (SELECT channel_id, partition_time AS time,
+             LAG(partition_time) OVER (PARTITION BY channel_id ORDER BY partition_time) AS prev_time FROM t)
+SELECT p.channel_id, p.prev_time, p.time, o.address_zipcode AS old_zip, n.address_zipcode AS new_zip
+FROM p JOIN z o ON o.channel_id = p.channel_id AND o.partition_time = p.prev_time
+       JOIN z n ON n.channel_id = p.channel_id AND n.partition_time = p.time
+WHERE p.prev_time IS NOT NULL AND o.address_zipcode <> n.address_zipcode
+"""

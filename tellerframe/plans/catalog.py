@@ -39,6 +39,7 @@ JOBS: dict[str, Job] = {
     "atm_zip_coverage": atm.atm_zip_coverage,
     "zip_machines": atm.zip_machines,
     "machine_zip_conflicts": atm.machine_zip_conflicts,
+    "machine_zip_moves": atm.machine_zip_moves,
     "zip_account_conflicts": atm.zip_account_conflicts,
     "account_zip_conflicts": atm.account_zip_conflicts,
     "region_total_reconciliation": atm.region_total_reconciliation,

@@ -31,6 +31,7 @@ CASES = [
     (atm.atm_zip_coverage, atm.ATM_ZIP_COVERAGE_SQL),
     (atm.zip_machines, atm.ZIP_MACHINES_SQL),
     (atm.machine_zip_conflicts, atm.MACHINE_ZIP_CONFLICTS_SQL),
+    (atm.machine_zip_moves, atm.MACHINE_ZIP_MOVES_SQL),
     (atm.zip_account_conflicts, atm.ZIP_ACCOUNT_CONFLICTS_SQL),
     (atm.account_zip_conflicts, atm.ACCOUNT_ZIP_CONFLICTS_SQL),
     (atm.region_total_reconciliation, atm.REGION_TOTAL_RECONCILIATION_SQL),
