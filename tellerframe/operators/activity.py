@@ -121,3 +121,14 @@ def late_arrivals(events: DataFrame, time: str = "action_time", part: str = "par
     return (tagged.groupBy(feed, part)
             .agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.coalesce(late, F.lit(False))).alias("late_rows"))
             .withColumn("late_share", F.col("late_rows") / F.col("rows")))
+
+
+def activity_by_period(events: DataFrame, themes: Sequence[str] = THEMES, key: str = "actor_id",
+                       theme: str = "theme", part: str = "partition_time") -> DataFrame:
+    """Events per actor and load partition, one count column per listed theme (zero is NULL).
+
+    The per-period counterpart of :func:`activity_counts`: one hash aggregate
+    on (actor, partition) with conditional counts.
+    """
+    counts = [F.nullif(F.count(F.when(F.col(theme) == t, F.lit(1))), F.lit(0)).alias(t) for t in themes]
+    return events.groupBy(key, part).agg(*counts)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tellerframe.operators.activity import (
+    activity_by_period,
     activity_counts,
     actor_status,
     late_arrivals,
@@ -111,6 +112,11 @@ def segment_projection_2d(spark: SparkSession, data_dir: str) -> DataFrame:
     return project_2d(load_table(spark, path))
 
 
+def customer_activity_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events per actor, load partition and feed: the per-period activity counts."""
+    return activity_by_period(read_table(spark, data_dir, "bank_event").select("actor_id", "theme", "partition_time"))
+
+
 def late_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per feed and load partition, with how many arrived a partition late."""
     return late_arrivals(read_table(spark, data_dir, "bank_event"))
@@ -177,6 +183,15 @@ SELECT actor_id, cctxn_score, atm_score, cti_score, mybank_score,
 FROM sc, m
 """
 
+CUSTOMER_ACTIVITY_BY_PERIOD_SQL = """
+SELECT actor_id, partition_time,
+       NULLIF(COUNT(*) FILTER (WHERE theme = 'cc_txn'), 0) AS cc_txn,
+       NULLIF(COUNT(*) FILTER (WHERE theme = 'atm'), 0) AS atm,
+       NULLIF(COUNT(*) FILTER (WHERE theme = 'cti'), 0) AS cti,
+       NULLIF(COUNT(*) FILTER (WHERE theme = 'mybank'), 0) AS mybank
+FROM bank_event GROUP BY actor_id, partition_time
+"""
+
 LATE_EVENTS_SQL = """
 WITH t AS (SELECT DISTINCT partition_time FROM bank_event WHERE partition_time IS NOT NULL),
 p AS (SELECT partition_time, LAG(partition_time) OVER (ORDER BY partition_time) AS prev FROM t)
@@ -188,6 +203,7 @@ GROUP BY e.theme, e.partition_time
 """
 
 __all__ = [
+    "customer_activity_by_period",
     "late_events",
     "SCORES",
     "activity_log_scores",
