@@ -93,16 +93,19 @@ def younger_follows_older(spark: SparkSession, data_dir: str) -> DataFrame:
     return younger_follows_older_graph(spark, data_dir).edges.select("src", "dst", "relationship")
 
 
-def bfs_shortest_paths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All shortest paths from the named person to anyone under 32, within 10 hops."""
-    return bfs(spark, social_graph(spark, data_dir), F.col("name") == BFS_SOURCE_NAME,
-               F.col("age") < BFS_TARGET_MAX_AGE, BFS_MAX_HOPS)
-
-
-def bfs_filtered_paths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same search over non-friend edges, within 3 hops."""
-    return bfs(spark, social_graph(spark, data_dir), F.col("name") == BFS_SOURCE_NAME,
-               F.col("age") < BFS_TARGET_MAX_AGE, BFS_FILTERED_MAX_HOPS,
+def bfs_shortest_paths(spark: SparkSession, data_dir: str, source_name: str = BFS_SOURCE_NAME,
+                       target_max_age: int = BFS_TARGET_MAX_AGE, max_hops: int = BFS_MAX_HOPS) -> DataFrame:
+    """All shortest paths from the named person to anyone younger than the age limit."""
+    return bfs(spark, social_graph(spark, data_dir), F.col("name") == source_name,
+               F.col("age") < target_max_age, max_hops)
+
+
+def bfs_filtered_paths(spark: SparkSession, data_dir: str, source_name: str = BFS_SOURCE_NAME,
+                       target_max_age: int = BFS_TARGET_MAX_AGE,
+                       max_hops: int = BFS_FILTERED_MAX_HOPS) -> DataFrame:
+    """The same search over non-friend edges only (a NULL relationship does not qualify)."""
+    return bfs(spark, social_graph(spark, data_dir), F.col("name") == source_name,
+               F.col("age") < target_max_age, max_hops,
                edge_cond=F.col("relationship") != "friend")
 
 
