@@ -132,3 +132,17 @@ def activity_by_period(events: DataFrame, themes: Sequence[str] = THEMES, key: s
     """
     counts = [F.nullif(F.count(F.when(F.col(theme) == t, F.lit(1))), F.lit(0)).alias(t) for t in themes]
     return events.groupBy(key, part).agg(*counts)
+
+
+def feed_mix(events: DataFrame, themes: Sequence[str] = THEMES, key: str = "actor_id",
+             theme: str = "theme") -> DataFrame:
+    """Per actor: events over the listed feeds and each feed's share of them.
+
+    Actors with no event in the listed feeds are left out. One hash
+    aggregate with conditional counts; the shares are computed per row of
+    the result.
+    """
+    listed = events.where(F.col(theme).isin(*themes))
+    counts = listed.groupBy(key).agg(F.count(F.lit(1)).alias("events"),
+                                     *[F.count_if(F.col(theme) == t).alias(f"_{t}") for t in themes])
+    return counts.select(key, "events", *[(F.col(f"_{t}") / F.col("events")).alias(f"{t}_share") for t in themes])

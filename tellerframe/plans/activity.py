@@ -13,6 +13,7 @@ from tellerframe.operators.activity import (
     activity_by_period,
     activity_counts,
     actor_status,
+    feed_mix,
     late_arrivals,
     log_scores,
     product_transitions,
@@ -117,6 +118,11 @@ def customer_activity_by_period(spark: SparkSession, data_dir: str) -> DataFrame
     return activity_by_period(read_table(spark, data_dir, "bank_event").select("actor_id", "theme", "partition_time"))
 
 
+def customer_feed_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer, events over the four feeds and the share of each feed."""
+    return feed_mix(read_table(spark, data_dir, "bank_event").select("actor_id", "theme"))
+
+
 def late_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per feed and load partition, with how many arrived a partition late."""
     return late_arrivals(read_table(spark, data_dir, "bank_event"))
@@ -192,6 +198,15 @@ SELECT actor_id, partition_time,
 FROM bank_event GROUP BY actor_id, partition_time
 """
 
+CUSTOMER_FEED_MIX_SQL = """
+SELECT actor_id, COUNT(*) AS events,
+       COUNT(*) FILTER (WHERE theme = 'cc_txn') / COUNT(*) AS cc_txn_share,
+       COUNT(*) FILTER (WHERE theme = 'atm') / COUNT(*) AS atm_share,
+       COUNT(*) FILTER (WHERE theme = 'cti') / COUNT(*) AS cti_share,
+       COUNT(*) FILTER (WHERE theme = 'mybank') / COUNT(*) AS mybank_share
+FROM bank_event WHERE theme IN ('cc_txn', 'atm', 'cti', 'mybank') GROUP BY actor_id
+"""
+
 LATE_EVENTS_SQL = """
 WITH t AS (SELECT DISTINCT partition_time FROM bank_event WHERE partition_time IS NOT NULL),
 p AS (SELECT partition_time, LAG(partition_time) OVER (ORDER BY partition_time) AS prev FROM t)
@@ -204,6 +219,7 @@ GROUP BY e.theme, e.partition_time
 
 __all__ = [
     "customer_activity_by_period",
+    "customer_feed_mix",
     "late_events",
     "SCORES",
     "activity_log_scores",

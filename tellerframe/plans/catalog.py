@@ -16,6 +16,7 @@ JOBS: dict[str, Job] = {
     "channel_activity_status": activity.channel_activity_status,
     "late_events": activity.late_events,
     "customer_activity_by_period": activity.customer_activity_by_period,
+    "customer_feed_mix": activity.customer_feed_mix,
     "product_transitions": activity.product_transitions_job,
     "activity_log_scores": activity.activity_log_scores,
     "standardized_features": activity.standardized_features,

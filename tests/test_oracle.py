@@ -11,6 +11,7 @@ CASES = [
     (activity.channel_activity_counts, activity.CHANNEL_ACTIVITY_COUNTS_SQL),
     (activity.late_events, activity.LATE_EVENTS_SQL),
     (activity.customer_activity_by_period, activity.CUSTOMER_ACTIVITY_BY_PERIOD_SQL),
+    (activity.customer_feed_mix, activity.CUSTOMER_FEED_MIX_SQL),
     (activity.channel_activity_status, activity.CHANNEL_ACTIVITY_STATUS_SQL),
     (activity.product_transitions_job, activity.PRODUCT_TRANSITIONS_SQL),
     (activity.activity_log_scores, activity.ACTIVITY_LOG_SCORES_SQL),
