@@ -326,3 +326,17 @@ def test_event_payloads_match_the_plain_rule_on_random_lines(spark):
         assert row["address_zipcode"] == text_of(channel.get("address_zipcode")), raw
         assert row["trans_type"] == text_of(((obj or {}).get("action") or {}).get("trans_type")), raw
         assert row["target_acct_nbr"] == text_of(((obj or {}).get("object") or {}).get("target_acct_nbr")), raw
+
+
+def test_added_activity_views_keep_totals(spark):
+    folder = data_dir("odd")
+    events = read_table(spark, folder, "bank_event")
+    listed = events.where(F.col("theme").isin("cc_txn", "atm", "cti", "mybank")).count()
+    mix = activity.customer_feed_mix(spark, folder).collect()
+    assert sum(r["events"] for r in mix) == listed
+    assert all(abs(sum(r[f"{t}_share"] for t in ("cc_txn", "atm", "cti", "mybank")) - 1) < 1e-12 for r in mix)
+    late = activity.late_events(spark, folder).collect()
+    assert sum(r["rows"] for r in late) == events.count()
+    assert all(0 <= r["late_rows"] <= r["rows"] for r in late)
+    per_period = activity.customer_activity_by_period(spark, folder).collect()
+    assert sum(sum(r[t] or 0 for t in ("cc_txn", "atm", "cti", "mybank")) for r in per_period) == listed
