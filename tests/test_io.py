@@ -180,3 +180,10 @@ def test_command_line_lists_every_job(capsys):
     assert main(["list"]) == 0
     out = capsys.readouterr().out.splitlines()
     assert len(out) == len(JOBS) and all(": " in line for line in out)
+
+
+def test_partitioned_rerun_replaces_only_its_partitions(spark, scratch_dir):
+    path = os.path.join(_new_dir(scratch_dir), "t")
+    save_table(spark.createDataFrame([(1, "a"), (2, "b")], "t bigint, v string"), path, partition_by=["t"])
+    save_table(spark.createDataFrame([(2, "c")], "t bigint, v string"), path, partition_by=["t"])
+    assert sorted((r["t"], r["v"]) for r in spark.read.parquet(path).collect()) == [(1, "a"), (2, "c")]
