@@ -31,7 +31,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 @lru_cache(maxsize=4)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the base and of its inverse modulo 2**64."""
     up, down = np.full(size, BASE), np.full(size, INVERSE)
     up[0] = down[0] = 1
@@ -84,7 +84,7 @@ def word_hashes(data: np.ndarray, bounds: np.ndarray, separator: np.ndarray,
         first = np.flatnonzero(~gap[1:] & (gap[:-1] | fresh))
         last = np.flatnonzero(~gap[:-1] & (gap[1:] | fresh))
         if len(first):
-            up, down = _powers(1 << max(21, int(len(piece)).bit_length()))
+            up, down = powers(1 << max(21, int(len(piece)).bit_length()))
             summed = np.zeros(len(piece) + 1, np.uint64)
             np.cumsum(LETTERS[piece] * up[:len(piece)], out=summed[1:])
             hashes.append(mix((summed[last] - summed[first]) * down[first]))
