@@ -35,27 +35,31 @@ def connected(links: DataFrame) -> DataFrame:
         edges = stored(smaller.union(least).filter("a <> b").distinct(), "links")
 
 
-def similar_groups(postings: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
+def similar_groups(postings: DataFrame, items: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
     """Partition items into groups of similar ones, and find the pairs of groups that may have links.
 
-    ``postings`` has ``item``, ``token`` (longs) and ``weight``: two linked items
-    share a token at least. An item joins the smallest item that shares a token
-    with it. A group whose weight is above ``size`` is cut into several, so that
-    one group fits a task however many copies there are. Returns ``item`` and
-    ``group``, without the items that share no token, and the pairs ``a``, ``b``
-    of groups with a token in common, each group with itself included.
+    ``postings`` has ``item`` and ``token`` (longs): two linked items share a
+    token at least. ``items`` has ``item``, ``weight`` and ``level``: the levels
+    of two linked items differ by one at most. An item joins the smallest item
+    that shares a token with it, apart for each level. A group whose weight is
+    above ``size`` is cut into several, so that one group fits a task however
+    many copies there are. Returns ``item`` and ``group`` of the groups that are
+    in a pair, and the pairs ``a``, ``b``; a group of several is paired with
+    itself too.
     """
     tokens = postings.groupBy("token").agg(F.count("*").alias("n"), F.min("item").alias("leader")).filter("n > 1").drop("n")
     shared = stored(postings.join(tokens, "token"), "shared-tokens")
-    homes = shared.groupBy("item").agg(F.min("leader").alias("leader"), F.first("weight").alias("weight"))
-    parts = homes.groupBy("leader").agg(F.ceil(F.sum("weight") / size).alias("parts"))
-    group = F.xxhash64("leader", F.pmod(F.xxhash64("item"), F.greatest("parts", F.lit(1))))
-    groups = stored(homes.join(parts, "leader").select("item", group.alias("group")), "groups")
-
-    by_token = stored(shared.select("item", "token").join(groups, "item").select("token", "group").distinct(), "group-tokens")
-    pairs = (by_token.select("token", F.col("group").alias("a")).join(by_token.select("token", F.col("group").alias("b")), "token")
-             .filter("a < b").select("a", "b").distinct())
-    return groups, pairs.union(groups.groupBy("group").count().filter("count > 1").select("group", "group"))
+    homes = shared.groupBy("item").agg(F.min("leader").alias("leader")).join(items, "item")
+    parts = homes.groupBy("leader", "level").agg(F.ceil(F.sum("weight") / size).alias("parts"))
+    group = F.xxhash64("leader", "level", F.pmod(F.xxhash64("item"), F.greatest("parts", F.lit(1))))
+    groups = stored(homes.join(parts, ["leader", "level"]).select("item", "level", group.alias("group")), "groups")
+
+    by_token = stored(shared.select("item", "token").join(groups, "item").select("token", "group", "level").distinct(), "group-tokens")
+    left, right = (by_token.select("token", F.col("group").alias(name), F.col("level").alias(f"{name}_level")) for name in "ab")
+    pairs = left.join(right, "token").filter("a < b and abs(a_level - b_level) <= 1").select("a", "b").distinct()
+    pairs = stored(pairs.union(groups.groupBy("group").count().filter("count > 1").select("group", "group")), "group-pairs")
+    paired = pairs.select(F.explode(F.array("a", "b")).alias("group")).distinct()
+    return groups.join(paired, "group").select("item", "group"), pairs
 
 
 def links_between(members: DataFrame, pairs: DataFrame, find: Callable[[list[dict], list[dict]], Iterator[tuple[int, int]]]) -> DataFrame:

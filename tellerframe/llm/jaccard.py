@@ -12,6 +12,7 @@ part of the other.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -93,7 +94,8 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
     than ``words`` words is one shingle; one without words has none and is linked
     with nothing, like a NULL text. Returns ``doc_id``, ``n_shingles`` and
     ``component_id``, the smallest id that is linked directly or through others,
-    one row per row of ``docs``. Rows with a NULL id have no component. Reads
+    one row per row of ``docs``. Rows with a NULL id have no component; ids are
+    expected to differ, and texts that share one are compared as one document. Reads
     ``doc_id`` and ``text`` only.
     """
     levels = docs.sparkSession.sparkContext.broadcast(slot_levels(docs, words))
@@ -109,28 +111,26 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
                 keys.append(int(mix(np.array([mix(own).sum(dtype=np.uint64) + np.uint64(n)])).view(np.int64)[0]))
                 sizes.append(n)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), pa.array(rare, pa.list_(pa.int64()))],
-                                             ["doc_id", "n_shingles", "item", "rare"])
+                                             ["doc_id", "n_shingles", "key", "rare"])
 
-    sets = stored(_texts(docs).mapInArrow(describe, "doc_id long, n_shingles long, item long, rare array<long>"), "shingle-sets")
+    sets = stored(_texts(docs).mapInArrow(describe, "doc_id long, n_shingles long, key long, rare array<long>"), "shingle-sets")
 
     # Documents with equal sets are one item, so copies cost nothing from here on.
-    items = sets.filter("n_shingles > 0 and doc_id is not null").groupBy("item").agg(
-        F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), F.first("n_shingles").alias("weight"), F.first("rare").alias("rare"))
-    postings = items.select("item", "weight", F.explode("rare").alias("token"))
-    groups, pairs = similar_groups(postings, GROUP_SIZE)
+    known = sets.filter("n_shingles > 0 and doc_id is not null")
+    items = known.groupBy("key").agg(F.min("doc_id").alias("item"), F.first("n_shingles").alias("weight"), F.first("rare").alias("rare"))
+    level = F.floor(F.log(F.col("weight").cast("double")) / -math.log(percent / 100 - 1e-9)).cast("int").alias("level")
+    groups, pairs = similar_groups(items.select("item", F.explode("rare").alias("token")), items.groupBy("item", level).agg(F.max("weight").alias("weight")), GROUP_SIZE)
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             own = pa.array([s.tobytes() for s in shingle_sets(batch, words)], pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column("group"), batch.column("item"), own], ["group", "item", "shingles"])
 
-    ids = sets.select("doc_id", "item").filter("n_shingles > 0 and doc_id is not null").groupBy("item").agg(F.min("doc_id").alias("doc_id"))
-    members = _texts(docs).join(groups.join(ids, "item"), "doc_id").select("group", "item", "text").mapInArrow(full_sets, "group long, item long, shingles binary")
+    members = _texts(docs).join(groups, F.col("doc_id") == F.col("item")).select("group", "item", "text").mapInArrow(full_sets, "group long, item long, shingles binary")
     reached = connected(links_between(members, pairs, _find_links(percent)))
 
-    firsts = ids.join(reached, "item", "left").select("item", "doc_id", F.coalesce("root", "item").alias("root"))
-    components = firsts.join(firsts.groupBy("root").agg(F.min("doc_id").alias("component_id")), "root").select("item", "component_id")
-    return sets.select("doc_id", "n_shingles", "item").join(components, "item", "left").select(
+    classes = known.groupBy("key").agg(F.min("doc_id").alias("item")).join(reached, "item", "left").select("key", F.coalesce("root", "item").alias("component_id"))
+    return sets.select("doc_id", "n_shingles", "key").join(classes, "key", "left").select(
         "doc_id", "n_shingles", F.when((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull(), F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
 
 
