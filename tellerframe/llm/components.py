@@ -38,9 +38,9 @@ def connected(links: DataFrame) -> DataFrame:
 def similar_groups(postings: DataFrame, items: DataFrame, size: int) -> tuple[DataFrame, DataFrame]:
     """Partition items into groups of similar ones, and find the pairs of groups that may have links.
 
-    ``postings`` has ``item`` and ``token`` (longs): two linked items share a
-    token at least. ``items`` has ``item``, ``weight`` and ``level``: the levels
-    of two linked items differ by one at most. An item joins the smallest item
+    ``postings`` has ``item`` and ``token`` (longs). ``items`` has ``item``,
+    ``weight``, ``needed`` and ``level``: two linked items share as many tokens
+    as either needs, and their levels differ by one at most. An item joins the smallest item
     that shares a token with it, apart for each level. A group whose weight is
     above ``size`` is cut into several, so that one group fits a task however
     many copies there are. Returns ``item`` and ``group`` of the groups that are
@@ -49,14 +49,16 @@ def similar_groups(postings: DataFrame, items: DataFrame, size: int) -> tuple[Da
     """
     tokens = postings.groupBy("token").agg(F.count("*").alias("n"), F.min("item").alias("leader")).filter("n > 1").drop("n")
     shared = stored(postings.join(tokens, "token"), "shared-tokens")
-    homes = shared.groupBy("item").agg(F.min("leader").alias("leader")).join(items, "item")
+    homes = shared.groupBy("item").agg(F.min("leader").alias("leader"), F.count("*").alias("n")).join(items, "item").filter("n >= needed")
     parts = homes.groupBy("leader", "level").agg(F.ceil(F.sum("weight") / size).alias("parts"))
     group = F.xxhash64("leader", "level", F.pmod(F.xxhash64("item"), F.greatest("parts", F.lit(1))))
-    groups = stored(homes.join(parts, ["leader", "level"]).select("item", "level", group.alias("group")), "groups")
+    groups = stored(homes.join(parts, ["leader", "level"]).select("item", "level", "needed", group.alias("group")), "groups")
 
-    by_token = stored(shared.select("item", "token").join(groups, "item").select("token", "group", "level").distinct(), "group-tokens")
-    left, right = (by_token.select("token", F.col("group").alias(name), F.col("level").alias(f"{name}_level")) for name in "ab")
-    pairs = left.join(right, "token").filter("a < b and abs(a_level - b_level) <= 1").select("a", "b").distinct()
+    by_token = stored(shared.select("item", "token").join(groups, "item").groupBy("token", "group", "level").agg(F.min("needed").alias("needed")), "group-tokens")
+    left, right = (by_token.select("token", F.col("group").alias(x), F.col("level").alias(f"{x}_level"), F.col("needed").alias(f"{x}_needed")) for x in "ab")
+    pairs = (left.join(right, "token").filter("a < b and abs(a_level - b_level) <= 1").groupBy("a", "b")
+             .agg(F.count("*").alias("n"), F.min("a_needed").alias("a_needed"), F.min("b_needed").alias("b_needed"))
+             .filter("n >= a_needed and n >= b_needed").select("a", "b"))
     pairs = stored(pairs.union(groups.groupBy("group").count().filter("count > 1").select("group", "group")), "group-pairs")
     paired = pairs.select(F.explode(F.array("a", "b")).alias("group")).distinct()
     return groups.join(paired, "group").select("item", "group"), pairs

@@ -6,8 +6,9 @@ with the union bounds its overlap with every member, so a document is compared
 with the members only where that bound reaches the threshold.
 
 Which groups can meet at all follows from each document's rarest shingles: if two
-sets are similar enough, the rarest part of one shares a shingle with the rarest
-part of the other.
+sets are similar enough, the rarest part of one shares several shingles with the
+rarest part of the other. The longer that part, the more they must share: a common
+passage or line is then not enough to bring two documents together.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from tellerframe.sources.tables import read_table
 
 SLOT_BITS = 16  # shingles are counted in 2**16 slots
 GROUP_SIZE = 1 << 15  # shingles in a group, about
+SHARE = 20  # similar sets have more than one in so many shingles in common among their rarest
 
 
 def text_shingles(batch: pa.RecordBatch, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -106,8 +108,8 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
             for own in shingle_sets(batch, words):
                 n = len(own)
                 order = (levels.value[(own >> np.uint64(64 - SLOT_BITS)).astype(np.int64)].astype(np.uint64) << np.uint64(56)) | (own >> np.uint64(8))
-                needed = n - (percent * n + 99) // 100 + 1  # a similar set lacks fewer than this
-                rare.append(own[np.argpartition(order, needed - 1)[:needed]].view(np.int64) if n else np.zeros(0, np.int64))
+                size = min(n, n - (percent * n + 99) // 100 + 1 + n // SHARE)  # a similar set lacks n - percent * n / 100 at most
+                rare.append(own[np.argpartition(order, size - 1)[:size]].view(np.int64) if n else np.zeros(0, np.int64))
                 keys.append(int(mix(np.array([mix(own).sum(dtype=np.uint64) + np.uint64(n)])).view(np.int64)[0]))
                 sizes.append(n)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), pa.array(rare, pa.list_(pa.int64()))],
@@ -119,7 +121,9 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
     known = sets.filter("n_shingles > 0 and doc_id is not null")
     items = known.groupBy("key").agg(F.min("doc_id").alias("item"), F.first("n_shingles").alias("weight"), F.first("rare").alias("rare"))
     level = F.floor(F.log(F.col("weight").cast("double")) / -math.log(percent / 100 - 1e-9)).cast("int").alias("level")
-    groups, pairs = similar_groups(items.select("item", F.explode("rare").alias("token")), items.groupBy("item", level).agg(F.max("weight").alias("weight")), GROUP_SIZE)
+    needed = F.min(1 + F.floor(F.floor(F.col("weight") * percent / 100) / SHARE)).alias("needed")  # by the smallest similar set
+    sizes = items.groupBy("item", level).agg(F.max("weight").alias("weight"), needed)
+    groups, pairs = similar_groups(items.select("item", F.explode("rare").alias("token")), sizes, GROUP_SIZE)
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
