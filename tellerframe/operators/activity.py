@@ -55,11 +55,12 @@ def snapshot(profiles: DataFrame, time_value, time: str = "partition_time") -> D
 
 def snapshot_pair(profiles: DataFrame, start=None, end=None,
                   time: str = "partition_time") -> tuple[DataFrame, DataFrame]:
-    """Start and end snapshots; by default the earliest and the second earliest."""
+    """Start and end snapshots; by default the earliest and the second earliest.
+
+    Where there is no second snapshot, the end has no rows.
+    """
     if start is None or end is None:
-        times = first_snapshots(profiles, 2, time)
-        if len(times) < 2:
-            times = times + times[-1:] if times else [None, None]
+        times = [*first_snapshots(profiles, 2, time), None, None]
         start = times[0] if start is None else start
         end = times[1] if end is None else end
     return snapshot(profiles, start, time), snapshot(profiles, end, time)

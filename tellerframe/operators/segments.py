@@ -26,10 +26,10 @@ def standardize(df: DataFrame, cols: Sequence[str] = SCORES, out: str = "scaled"
     """Add ``out``: the array of (value - mean) / sample deviation per column.
 
     The statistics come from one global aggregate (a single row) joined back
-    by broadcast; a zero or undefined deviation gives 0.
+    by broadcast; a column with one value, or one row, gives 0.
     """
     stats = df.agg(*[F.avg(c).alias(f"m_{i}") for i, c in enumerate(cols)],
-                   *[F.stddev_samp(c).alias(f"s_{i}") for i, c in enumerate(cols)])
+                   *[F.when(F.min(c) != F.max(c), F.stddev_samp(c)).alias(f"s_{i}") for i, c in enumerate(cols)])
     scaled = [F.when(F.coalesce(F.col(f"s_{i}"), F.lit(0.0)) == 0, F.lit(0.0))
               .otherwise((F.col(c) - F.col(f"m_{i}")) / F.col(f"s_{i}"))
               for i, c in enumerate(cols)]
@@ -65,10 +65,21 @@ def segment_pipeline(cols: Sequence[str] = SCORES, k: int = 2, seed: int = 1,
 
 def fit_segments(df: DataFrame, cols: Sequence[str] = SCORES, k: int = 2, seed: int = 1,
                  max_iter: int = 200) -> PipelineModel:
-    """Fit the segmentation pipeline on a persisted copy of ``df``."""
+    """Fit the segmentation pipeline on a persisted copy of ``df``.
+
+    ``max_iter`` is where the first fit stops; if centres still move there, the
+    fit is repeated with twice as many steps. Columns with one value have no
+    part in the distances.
+    """
     data = df.select(*cols).persist()
     try:
-        return segment_pipeline(cols, k, seed, max_iter).fit(data)
+        ends = data.agg(*[F.min(c) for c in cols], *[F.max(c) for c in cols]).first()
+        varied = data.select(*[F.col(c) if ends[i] != ends[i + len(cols)] else F.lit(0.0).alias(c) for i, c in enumerate(cols)])
+        while True:
+            model = segment_pipeline(cols, k, seed, max_iter).fit(varied)
+            if model.stages[-1].summary.numIter < max_iter:
+                return model
+            max_iter *= 2
     finally:
         data.unpersist()
 

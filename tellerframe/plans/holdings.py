@@ -28,7 +28,7 @@ from tellerframe.sources.holdings import (
     header_line,
     parse_holdings,
 )
-from tellerframe.sources.tables import read_table, save_table, spread
+from tellerframe.sources.tables import read_table, save_table
 
 # The reporting date of the cohort jobs and the join-date cutoff of the member jobs.
 REPORTING_DATE = "2021-01-28"
@@ -37,7 +37,7 @@ CUTOFF_DATE = "2021-01-28"
 
 def _body(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_table(spark, data_dir, "holdings_lines")
-    return spread(drop_header(lines, header_line(lines)))
+    return drop_header(lines, header_line(lines))
 
 
 def ingest(spark: SparkSession, data_dir: str, with_tenure: bool, name: str) -> DataFrame:
@@ -49,14 +49,16 @@ def ingest(spark: SparkSession, data_dir: str, with_tenure: bool, name: str) ->
     folder = run_folder(spark, name)
     cols = ["fecha_dato", "ncodpers"] + (["fecha_alta"] if with_tenure else []) + HOLDINGS_FLAGS
     parsed = parse_holdings(_body(spark, data_dir))
-    save_table(parsed.select("line_no", "line", *cols, "accepted"), folder, partition_by=["accepted"])
-    # Partition values are read back as text.
-    return spark.read.parquet(folder).where(F.col("accepted").cast("boolean")).select(*cols)
+    # Only a rejected line is kept as text. A table without rows has no files to take the schema from.
+    rows = parsed.select("line_no", F.when(~F.col("accepted"), F.col("line")).alias("line"), *cols, "accepted")
+    save_table(rows, folder, partition_by=["accepted"])
+    return spark.read.schema(rows.schema).parquet(folder).where("accepted").select(*cols)
 
 
 def rejected_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Lines of an ingest run that gave no row, with their ``line_no``."""
-    return spark.read.parquet(folder).where(~F.col("accepted").cast("boolean")).select("line_no", "line")
+    rows = spark.read.schema("line_no bigint, line string, accepted boolean").parquet(folder)
+    return rows.where(~F.col("accepted")).select("line_no", "line")
 
 
 def ingest_holdings(spark: SparkSession, data_dir: str) -> DataFrame:

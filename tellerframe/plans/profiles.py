@@ -183,7 +183,7 @@ def current_customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
                .agg(F.first(F.struct(*others)).alias("r"))
                .select("customer_id", "r.*", "partition_time"))
     save_table(reduced, f"{folder}/snapshots", partition_by=["partition_time"])
-    snapshots = spark.read.parquet(f"{folder}/snapshots").select(*p.columns)
+    snapshots = spark.read.schema(reduced.schema).parquet(f"{folder}/snapshots").select(*p.columns)
     times = [r[0] for r in snapshot_times(snapshots).select("partition_time").collect()]
     current = None
     for t in times:

@@ -10,26 +10,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that comes out as a single partition over the session's cores.
-
-    Used before CPU-heavy per-row parsing: a file stored as one block (at
-    most one split, so small) would otherwise be parsed by a single task.
-    Any input with more than one split is returned unchanged: for large
-    tables the scan is already parallel and a shuffle would cost more than
-    it saves.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without a local context (remote clients) keep the scan as it is.
-        return df
-    if cores > 1 and splits == 1:
-        return df.repartition(cores)
-    return df
-
-
 def save_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write ``df`` as Parquet, replacing an earlier result at ``path``.
 

@@ -36,7 +36,8 @@ def run_count_stream(spark: SparkSession, source: str, output: str, checkpoint:
     """
     if spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None:
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
-    reader = spark.readStream.schema(schema).format(file_format)
+    # However late a file arrives, it counts: by default Spark skips files a week older than the newest.
+    reader = spark.readStream.schema(schema).format(file_format).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     counts = (reader.load(source).where(where)
