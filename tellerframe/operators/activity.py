@@ -112,15 +112,16 @@ def late_arrivals(events: DataFrame, time: str = "action_time", part: str = "par
     A load partition delivers the events of the period since the previous
     partition time; a row whose ``action_time`` is on or before that earlier
     time arrived late. The partition sequence comes from the distinct
-    partition times (a few rows), joined back to the events; the first
-    partition has no earlier one and no late rows.
+    partition times (a few rows). The events are counted per partition and
+    second before they meet it, so a partition's rows never gather in one
+    task. The first partition has no earlier one and no late rows.
     """
     times = events.select(part).where(F.col(part).isNotNull()).distinct()
     prev = times.select(part, F.lag(part).over(Window.orderBy(part)).alias("_prev"))
-    tagged = events.select(feed, part, time).join(prev, part, "left")
-    late = F.col(time) <= F.col("_prev")
+    tagged = events.groupBy(feed, part, time).agg(F.count(F.lit(1)).alias("_n")).join(prev, part, "left")
+    late = F.when(F.col(time) <= F.col("_prev"), F.col("_n")).otherwise(0)
     return (tagged.groupBy(feed, part)
-            .agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.coalesce(late, F.lit(False))).alias("late_rows"))
+            .agg(F.sum("_n").alias("rows"), F.sum(late).alias("late_rows"))
             .withColumn("late_share", F.col("late_rows") / F.col("rows")))
 
 

@@ -164,7 +164,11 @@ def shared_customers(atm: DataFrame, chunk: int = 1024) -> DataFrame:
 
 
 def region_usage(atm: DataFrame, mapping: DataFrame, default: str = DEFAULT_REGION) -> DataFrame:
-    """ATM events and distinct customers per region of the machine's postal code."""
-    located = assign_region(atm.select("actor_id", "address_zipcode"), "address_zipcode", mapping, default)
-    return located.groupBy("region").agg(F.count(F.lit(1)).alias("events"),
+    """ATM events and distinct customers per region of the machine's postal code.
+
+    Events are counted per postal code and customer before the mapping joins.
+    """
+    counts = atm.groupBy("actor_id", "address_zipcode").agg(F.count(F.lit(1)).alias("_n"))
+    located = assign_region(counts, "address_zipcode", mapping, default)
+    return located.groupBy("region").agg(F.sum("_n").alias("events"),
                                          F.count_distinct("actor_id").alias("customers"))

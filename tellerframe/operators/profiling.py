@@ -60,7 +60,8 @@ def approx_distinct(cols: Sequence[str] | str, lg_config_k: int = 14) -> Column:
     if len(cols) == 1:
         c = F.col(cols[0])
         has_null = F.max(F.when(c.isNull(), 1).otherwise(0))
-        return F.hll_sketch_estimate(F.hll_sketch_agg(c.cast("string"), lg_config_k)) + has_null
+        # The sketch skips empty text, so every value gets a first character.
+        return F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), c.cast("string")), lg_config_k)) + has_null
     # Tuples: a JSON rendering names each non-null member, so tuples with
     # NULLs in different places stay distinct.
     return F.hll_sketch_estimate(F.hll_sketch_agg(F.to_json(_as_value(cols)), lg_config_k))
@@ -115,11 +116,9 @@ def group_set(df: DataFrame, key: Sequence[str] | str, value: str, out: str = "v
 
 def group_set_keep_keys(df: DataFrame, key: str, value: str, out: str, size: str) -> DataFrame:
     """As :func:`group_set`, but every key appears, with an empty list when all its values are NULL."""
-    keys = df.select(key).distinct()
-    sets = group_set(df, key, value, out, size)
-    joined = keys.join(sets, keys[key].eqNullSafe(sets[key]), "left").select(keys[key], out)
-    filled = F.coalesce(F.col(out), F.array().cast("array<string>"))
-    return joined.select(key, filled.alias(out), F.size(filled).alias(size))
+    # collect_list skips NULL, so one pass keeps the keys without values.
+    sets = df.select(key, value).distinct().groupBy(key).agg(F.sort_array(F.collect_list(value)).alias(out))
+    return sets.withColumn(size, F.size(out))
 
 
 def invert_mapping(df: DataFrame, key: str, values: str, new_key: str, out: str,

@@ -8,15 +8,20 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tellerframe.session import shared_dir
+
 
 def dependency_violations(df: DataFrame, key: str, value: str, out: str, size: str,
                           key_alias: str | None = None) -> DataFrame:
     """Keys with more than one distinct non-null value, and those values sorted.
 
     Counts first and collects values only for the violating keys, so no
-    list is built for the (many) keys that pass.
+    list is built for the (many) keys that pass. The distinct pairs are
+    checkpointed, so the input is read once.
     """
     pairs = df.select(key, value).where(F.col(key).isNotNull() & F.col(value).isNotNull()).distinct()
+    shared_dir(df.sparkSession)  # sets the checkpoint folder
+    pairs = pairs.checkpoint()
     bad = (pairs.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
            .where(F.col("_n") > 1).select(key))
     result = (pairs.join(bad, key, "left_semi")

@@ -53,6 +53,7 @@ JOBS: dict[str, Job] = {
     "region_customer_lists": profiles.region_customer_lists,
     "region_customer_counts": profiles.region_customer_counts,
     "members_by_snapshot": profiles.members_by_snapshot,
+    "snapshot_region_customers": profiles.snapshot_region_customers,
     "approx_members_by_snapshot": profiles.approx_members_by_snapshot,
     "profile_at_snapshot": profiles.profile_at_snapshot,
     "snapshot_times": profiles.snapshot_times_job,

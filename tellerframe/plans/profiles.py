@@ -69,6 +69,12 @@ def members_by_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
                      "customers", "member_count")
 
 
+def snapshot_region_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct customers of each snapshot and region, one per row, so that no region has to fit a row."""
+    return (_profiles(spark, data_dir).where(F.col("customer_id").isNotNull())
+            .select("partition_time", "contact_loc", "customer_id").distinct())
+
+
 def approx_members_by_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketch-based distinct customers per snapshot and region."""
     return (_profiles(spark, data_dir).groupBy("partition_time", "contact_loc")
@@ -225,6 +231,10 @@ SELECT partition_time, contact_loc, list_sort(list(DISTINCT customer_id)) AS cus
 FROM customer_profile GROUP BY partition_time, contact_loc
 """
 
+SNAPSHOT_REGION_CUSTOMERS_SQL = """
+SELECT DISTINCT partition_time, contact_loc, customer_id FROM customer_profile WHERE customer_id IS NOT NULL
+"""
+
 PROFILE_AT_SNAPSHOT_SQL = """
 SELECT * FROM customer_profile WHERE partition_time = (
   SELECT partition_time FROM (SELECT DISTINCT partition_time FROM customer_profile

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tellerframe.operators.activity import snapshot_pair
+from tellerframe.operators.profiling import approx_distinct
 from tellerframe.operators.segments import fit_segments, standardize
 from tellerframe.operators.stats import linear_fit
 from tellerframe.plans import holdings, profiles
@@ -26,6 +27,11 @@ def test_one_snapshot_has_no_end(spark):
     assert (start.count(), end.count()) == (2, 0)
 
 
+def test_empty_text_is_a_value_of_its_own(spark):
+    df = spark.createDataFrame([("",), ("a",), (None,), ("",)], "x string")
+    assert df.agg(approx_distinct("x")).first()[0] == 3
+
+
 @pytest.mark.parametrize("rows", [38, 49, 146])
 def test_columns_with_one_value(spark, rows):
     df = spark.range(rows).select(F.lit(0.1 + 0.2).alias("x"), F.col("id").cast("double").alias("y"))

@@ -49,6 +49,7 @@ CASES = [
     (profiles.profiles_per_region, profiles.PROFILES_PER_REGION_SQL),
     (profiles.region_customer_lists, profiles.REGION_CUSTOMER_LISTS_SQL),
     (profiles.members_by_snapshot, profiles.MEMBERS_BY_SNAPSHOT_SQL),
+    (profiles.snapshot_region_customers, profiles.SNAPSHOT_REGION_CUSTOMERS_SQL),
     (profiles.profile_at_snapshot, profiles.PROFILE_AT_SNAPSHOT_SQL),
     (profiles.customer_age_job, profiles.CUSTOMER_AGE_SQL),
     (profiles.location_moves_job, profiles.LOCATION_MOVES_SQL),
