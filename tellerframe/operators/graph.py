@@ -4,7 +4,8 @@ A graph is a vertex table keyed by ``id`` and an edge table with ``src`` and
 ``dst``. Motifs are equi-joins of the edge table with itself and with the
 vertices; an edge whose ``src`` or ``dst`` is not a vertex takes part in no
 match. Hubs (vertices with very many edges) make the join keys skewed;
-adaptive execution splits such partitions at runtime.
+walks split them into buckets, and adaptive execution splits large
+partitions at runtime.
 
 Breadth-first search advances a distinct frontier one level per job and
 stops at the first level that reaches a target, so the work is bounded by
@@ -112,22 +113,42 @@ def _hop(edges: DataFrame, s: str, d: str, r: str) -> DataFrame:
     return edges.select(F.col("src").alias(s), F.col("dst").alias(d), F.col("relationship").alias(r))
 
 
-def three_hop_walks(g: Graph, relationship: str | None = None, at_least: int = 0) -> DataFrame:
+def _extend(walks: DataFrame, hop: DataFrame, at: str, chunk: int) -> DataFrame:
+    """Join walks with the edges that leave their vertex ``at``.
+
+    A hub's edges are few rows with a huge output, which skew detection by
+    size does not see. The edges of a vertex with more than ``chunk`` are
+    therefore dealt to several buckets, and the walks that reach it are copied
+    to each. Other vertices have one bucket.
+    """
+    hubs = (hop.groupBy(at).agg(F.ceil(F.count(F.lit(1)) / F.lit(chunk)).cast("int").alias("_buckets"))
+            .where(F.col("_buckets") > 1))
+    buckets = F.coalesce("_buckets", F.lit(1))
+    dealt = hop.join(hubs, at, "left").select(
+        *hop.columns, F.pmod(F.xxhash64(*hop.columns), buckets).cast("int").alias("_bucket"))
+    copied = walks.join(hubs, at, "left").select(
+        *walks.columns, F.explode(F.sequence(F.lit(0), buckets - 1)).alias("_bucket"))
+    return copied.join(dealt, [at, "_bucket"]).drop("_bucket")
+
+
+def three_hop_walks(g: Graph, relationship: str | None = None, at_least: int = 0,
+                    chunk: int = 1024) -> DataFrame:
     """Directed walks a->b->c->d (vertices and edges may repeat).
 
     With ``relationship`` and ``at_least``, keep walks in which at least that
     many of the three edges have that relationship. The first two edges are
     filtered before the last join: a prefix with too few matches cannot
-    reach the count with one more edge.
+    reach the count with one more edge. ``chunk`` only spreads the work: the
+    edges of a vertex that one task pairs with each walk reaching it.
     """
     e = matchable_edges(g)
     ab = _hop(e, "a", "b", "ab")
     bc = _hop(e, "b", "c", "bc")
     cd = _hop(e, "c", "d", "cd")
-    prefix = ab.join(bc, "b")
+    prefix = _extend(ab, bc, "b", chunk)
     if relationship is not None and at_least > 1:
         prefix = prefix.where(count_matches(["ab", "bc"], relationship) >= at_least - 1)
-    walks = prefix.join(cd, "c").select("a", "b", "c", "d", "ab", "bc", "cd")
+    walks = _extend(prefix, cd, "c", chunk).select("a", "b", "c", "d", "ab", "bc", "cd")
     if relationship is not None and at_least > 0:
         walks = walks.where(count_matches(["ab", "bc", "cd"], relationship) >= at_least)
     return walks

@@ -32,6 +32,15 @@ def dependency_violations(df: DataFrame, key: str, value: str, out: str, size: s
     return result
 
 
+def count_violations(df: DataFrame, key: str, value: str) -> DataFrame:
+    """Number of keys with more than one distinct non-null value, as a one-row frame.
+
+    The smallest and largest value of a key differ exactly then, so no list is built.
+    """
+    ends = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.min(value).alias("_low"), F.max(value).alias("_high"))
+    return ends.agg(F.count_if(F.coalesce(F.col("_low") != F.col("_high"), F.lit(False))).alias("n"))
+
+
 def reconcile(checks: Sequence[tuple[str, DataFrame, DataFrame]]) -> DataFrame:
     """One row per check: ``actual`` and ``expected`` (one-row, one-column frames) and ``ok``."""
     rows = []

@@ -33,6 +33,7 @@ from tellerframe.operators.profiling import (
 )
 from tellerframe.operators.quality import (
     checks_table,
+    count_violations,
     dependency_violations,
     reconcile,
     row_count,
@@ -249,12 +250,17 @@ def machine_zip_moves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def atm_payload_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """ATM feed audit: sizes, distinct types and codes, dependency checks, events total."""
-    atm = _atm(spark, data_dir)
-    sizes = atm.agg(F.count(F.lit(1)).alias("rows"),
+    """ATM feed audit: sizes, distinct types and codes, dependency checks, events total.
+
+    Events are read and parsed once, into counts per combination of the audited fields.
+    """
+    shared_dir(spark)
+    atm = (_atm(spark, data_dir).groupBy("channel_id", "address_zipcode", "target_acct_nbr", "trans_type")
+           .agg(F.count(F.lit(1)).alias("events")).checkpoint())
+    sizes = atm.agg(F.coalesce(F.sum("events"), F.lit(0)).alias("rows"),
                     F.count_distinct(F.struct("trans_type")).alias("types"),
                     F.count_distinct(F.struct("address_zipcode")).alias("zips"))
-    per_zip = count_by(atm, "address_zipcode", name="events")
+    per_zip = atm.groupBy("address_zipcode").agg(F.sum("events").alias("events"))
     zip_total = (per_zip.agg(F.coalesce(F.sum("events"), F.lit(0)).alias("s"))
                  .crossJoin(sizes.select("rows"))
                  .select((F.col("s") == F.col("rows")).cast("bigint")))
@@ -262,12 +268,9 @@ def atm_payload_audit(spark: SparkSession, data_dir: str) -> DataFrame:
         ("atm_rows", sizes.select("rows")),
         ("trans_types", sizes.select("types")),
         ("zipcodes", sizes.select("zips")),
-        ("zips_with_several_accounts",
-         row_count(dependency_violations(atm, "address_zipcode", "target_acct_nbr", "v", "n"))),
-        ("accounts_with_several_zips",
-         row_count(dependency_violations(atm, "target_acct_nbr", "address_zipcode", "v", "n"))),
-        ("machines_with_several_zips",
-         row_count(dependency_violations(atm, "channel_id", "address_zipcode", "v", "n"))),
+        ("zips_with_several_accounts", count_violations(atm, "address_zipcode", "target_acct_nbr")),
+        ("accounts_with_several_zips", count_violations(atm, "target_acct_nbr", "address_zipcode")),
+        ("machines_with_several_zips", count_violations(atm, "channel_id", "address_zipcode")),
         ("zip_total_ok", zip_total),
     ])
 
