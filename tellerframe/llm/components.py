@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from tellerframe.llm.storage import stored
 
+MARKS = 1 << 24  # bits that tell which rows a join may need
+
 
 def connected(links: DataFrame) -> DataFrame:
     """The smallest item that each linked item reaches, as ``item`` and ``root``.
@@ -63,7 +65,21 @@ def similar_groups(postings: DataFrame, items: DataFrame, size: int, useful: Col
              .filter("n >= a_needed and n >= b_needed").select("a", "b"))
     pairs = stored(pairs.union(groups.groupBy("group").count().filter("count > 1").select("group", "group")), "group-pairs")
     paired = pairs.select(F.explode(F.array("a", "b")).alias("group")).distinct()
-    return groups.join(paired, "group").select("item", "group"), pairs
+    return stored(groups.join(paired, "group").select("item", "group"), "paired-groups"), pairs
+
+
+def marked(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
+    """Leave out most rows whose ``keys`` are not in ``wanted``, before an exact join shuffles them.
+
+    Each key sets one of ``MARKS`` bits, 64 to a row, so no more than ``MARKS`` / 64
+    rows are broadcast, whatever the data. No wanted row is lost.
+    """
+    place = F.pmod(F.xxhash64(*keys), F.lit(MARKS))
+    marks = (wanted.select(place.alias("_place")).groupBy(F.shiftright("_place", 6).alias("_word"))
+             .agg(F.expr("bit_or(shiftleft(1L, cast(_place % 64 as int)))").alias("_marks")))
+    is_set = F.expr("bit_get(_marks, cast(_place % 64 as int)) = 1")
+    return (rows.withColumn("_place", place)
+            .join(F.broadcast(marks), (F.shiftright("_place", 6) == F.col("_word")) & is_set, "left_semi").drop("_place"))
 
 
 def links_between(members: DataFrame, pairs: DataFrame, find: Callable[[list[dict], list[dict]], Iterator[tuple[int, int]]]) -> DataFrame:

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tellerframe.llm.components import Union, connected, links_between, similar_groups
+from tellerframe.llm.components import Union, connected, links_between, marked, similar_groups
 from tellerframe.llm.storage import stored
 from tellerframe.llm.words import WHITE_SPACE, mix, shingles, slices, string_buffers, word_hashes
 from tellerframe.sources.tables import read_table
@@ -130,7 +130,8 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
             own = pa.array([s.tobytes() for s in shingle_sets(batch, words)], pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column("group"), batch.column("item"), own], ["group", "item", "shingles"])
 
-    members = _texts(docs).join(groups, F.col("doc_id") == F.col("item")).select("group", "item", "text").mapInArrow(full_sets, "group long, item long, shingles binary")
+    texts = marked(_texts(docs).withColumnRenamed("doc_id", "item"), groups, "item")
+    members = texts.join(groups, "item").select("group", "item", "text").mapInArrow(full_sets, "group long, item long, shingles binary")
     reached = connected(links_between(members, pairs, _find_links(percent)))
 
     classes = known.groupBy("key").agg(F.min("doc_id").alias("item")).join(reached, "item", "left").select("key", F.coalesce("root", "item").alias("component_id"))
