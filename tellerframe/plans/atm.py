@@ -212,14 +212,18 @@ def account_zip_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def region_total_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group sizes of the region maps against independently counted totals."""
-    p = read_table(spark, data_dir, "customer_profile")
+    """Group sizes of the region maps against independently counted totals.
+
+    Profiles and events are read once each, into the distinct values that the totals need.
+    """
+    shared_dir(spark)
+    p = (read_table(spark, data_dir, "customer_profile")
+         .select("customer_id", "partition_time", "contact_loc", "contact_code").distinct().checkpoint())
     codes = group_set_keep_keys(p, "contact_loc", "contact_code", "codes", "code_count")
     codes_expected = row_count(p.select("contact_loc", "contact_code")
                                .where(F.col("contact_code").isNotNull()).distinct())
-    atm = _atm(spark, data_dir)
-    pairs = machine_pairs(atm)
-    rmap = region_machines(pairs, postal_mapping(spark, data_dir))
+    pairs = machine_pairs(_atm(spark, data_dir)).checkpoint()
+    rmap = region_machines(pairs, resolve_mapping(profile_pairs(p), read_table(spark, data_dir, "zip_override")))
     members = distinct_count_by(p, ["contact_loc"], ["customer_id", "partition_time"], "members")
     members_expected = row_count(p.select("customer_id", "partition_time", "contact_loc").distinct())
 

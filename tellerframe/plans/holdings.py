@@ -89,10 +89,13 @@ def tenure_cohort_history(spark: SparkSession, data_dir: str, date: str = REPORT
 
 
 def top_cohort_rows(spark: SparkSession, data_dir: str, n: int = 5, date: str = REPORTING_DATE) -> DataFrame:
-    """First ``n`` cohort-history rows by customer number (then the other columns)."""
-    rows = ingest(spark, data_dir, False, "top_cohort_rows")
-    history = cohort_history(cohort_at(rows, date), rows)
-    return top_rows(history, n, "ncodpers", "fecha_dato", *HOLDINGS_FLAGS)
+    """First ``n`` cohort-history rows by customer number (then the other columns).
+
+    Every cohort row is in the history at least once, so only the first ``n`` of the cohort can be in the result.
+    """
+    rows = clean_holdings(_body(spark, data_dir))
+    order = ["ncodpers", "fecha_dato", *HOLDINGS_FLAGS]
+    return top_rows(cohort_history(top_rows(cohort_at(rows, date), n, *order), rows), n, *order)
 
 
 def existing_members_job(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF_DATE,

@@ -24,11 +24,12 @@ from tellerframe.operators.profiling import (
 )
 from tellerframe.operators.quality import (
     checks_table,
+    count_violations,
     dependency_violations,
     row_count,
 )
 from tellerframe.operators.stats import group_means, linear_fit
-from tellerframe.session import run_folder
+from tellerframe.session import run_folder, shared_dir
 from tellerframe.sources.tables import load_table, read_table, save_table
 
 
@@ -127,20 +128,21 @@ def members_total_check(p: DataFrame) -> DataFrame:
 def profile_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sizes, cardinalities, ambiguous codes and a region total check, one row per check.
 
-    The size and the four cardinalities come from one aggregate over the
-    table, stacked into rows.
+    The table is read once, into counts per combination of the audited
+    fields; every check works on those.
     """
-    p = _profiles(spark, data_dir)
+    shared_dir(spark)
+    p = (_profiles(spark, data_dir).groupBy("customer_id", "partition_time", "contact_loc", "contact_code")
+         .agg(F.count(F.lit(1)).alias("n")).checkpoint())
     card = cardinalities(p, customers="customer_id", regions="contact_loc", codes="contact_code",
                          region_code_pairs=["contact_loc", "contact_code"])
-    sizes = p.agg(F.count(F.lit(1)).alias("rows")).crossJoin(card)
+    sizes = p.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("rows")).crossJoin(card)
     names = ["rows", "customers", "regions", "codes", "region_code_pairs"]
     stacked = sizes.select(F.expr(
         "stack({}, {}) AS (check, value)".format(
             len(names), ", ".join(f"'{n}', CAST({n} AS BIGINT)" for n in names))))
-    ambiguous = row_count(dependency_violations(p, "contact_code", "contact_loc", "r", "n"))
     return stacked.unionByName(checks_table([
-        ("ambiguous_codes", ambiguous),
+        ("ambiguous_codes", count_violations(p, "contact_code", "contact_loc")),
         ("region_total_ok", members_total_check(p)),
     ]))
 

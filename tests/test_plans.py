@@ -43,6 +43,13 @@ def test_payload_paths_are_parsed_without_python(spark, capsys):
     assert "* Project" in plan
 
 
+def test_audits_read_their_tables_once(spark, capsys):
+    for job in (atm.atm_payload_audit, atm.region_total_reconciliation, profiles.profile_audit):
+        # After the one read, every check works on a checkpointed table.
+        schemas = _read_schemas(_plan(job(spark, data_dir("sf0.001")), capsys))
+        assert not any("attrs" in s or "customer_id" in s for s in schemas)
+
+
 def test_region_lists_combine_before_the_shuffle(spark, capsys):
     plan = _plan(profiles.region_customer_lists(spark, data_dir("sf0.001")), capsys)
     # The (region, customer) counts are partially aggregated before the first exchange.
