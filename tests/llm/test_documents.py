@@ -137,6 +137,22 @@ def test_lines_keep_one_occurrence(spark):
     assert found[6].text == "" and found[6].removed == [0] and found[1].removed == []
 
 
+def test_lines_with_one_word_changed_are_found(spark):
+    """Invented lines of 10 to 60 words, each followed by a copy with another word in one place."""
+    rng = random.Random(9)
+    rows = []
+    for i in range(300):
+        line = words(rng, 10 + i % 51).split(" ")
+        other = line.copy()
+        other[rng.randrange(len(line))] = words(rng, 1)
+        rows += [(2 * i, " ".join(line)), (2 * i + 1, " ".join(other))]
+    want = {i for i, text in rows if any(
+        k < i and abs(len(text) - len(first)) <= 0.1 * max(len(text), len(first))
+        and lines.edit_distance(text, first) <= 0.1 * max(len(text), len(first)) for k, first in rows)}
+    found = {r.doc_id for r in lines.dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).filter("size(removed) > 0").collect()}
+    assert len(want) > 250 and found <= want and len(found) >= 0.99 * len(want)
+
+
 def test_edit_distance_matches_the_table():
     rng = random.Random(2)
     for _ in range(300):
