@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from tellerframe.sources.tables import read_table
 
+SECTION = r"(?s).*?\n[ \t\r]*\n|.+"  # with the blank line that ends it
+PARAGRAPH_END = r"\n(?!(?:[ \t\r]*\n)?\z)"  # the blank line stays with the last paragraph
 SPAN = r"[^.!?]{1,48}[.!?]*|[.!?]+"
 
 
@@ -26,7 +28,7 @@ def merkle_tree(text: Column) -> Column:
     def hashed(children: Column, name: str) -> Column:
         return F.struct(F.xxhash64(children).alias("hash"), children.alias(name))
 
-    sections = F.transform(F.split(text, r"\n[ \t\r]*\n"), lambda s: F.transform(F.split(s, "\n"), paragraph))
+    sections = F.transform(F.regexp_extract_all(text, F.lit(SECTION), F.lit(0)), lambda s: F.transform(F.split(s, PARAGRAPH_END), paragraph))
     paragraphs = F.transform(sections, lambda s: F.transform(s, lambda p: hashed(p, "spans")))
     return F.transform(paragraphs, lambda ps: F.struct(F.xxhash64(F.transform(ps, lambda p: p["hash"])).alias("hash"), ps.alias("paragraphs")))
 

@@ -128,6 +128,15 @@ def test_differing_branches_locate_an_edit(spark):
     assert [tuple(x) for x in trees.select(merkle.differing_paragraphs(trees.a, trees.b)).first()[0]] == [(1, 1)]
 
 
+def test_blank_lines_count(spark):
+    rows = [("a\n\nb", "a\n \nb"), ("a\n\nb", "a\n\t\r\nb"), ("a\n\n", "a\n"), ("a\n\n\nb", "a\n\nb")]
+    df = spark.createDataFrame(rows, "old string, new string")
+    trees = df.select(merkle.merkle_tree(df.old).alias("a"), merkle.merkle_tree(df.new).alias("b"))
+    found = trees.select(merkle.fingerprint(trees.a, merkle.tree_leaves(trees.a)), merkle.fingerprint(trees.b, merkle.tree_leaves(trees.b)), merkle.differing_paragraphs(trees.a, trees.b)).collect()
+    assert all(a[:16] != b[:16] and places for a, b, places in found)
+    assert [tuple(x) for x in found[0][2]] == [(0, 0)]
+
+
 def test_lines_keep_one_occurrence(spark):
     long = words(random.Random(8), 900)
     rows = [(1, f"first\n{long}\n\n"), (2, f"{long.upper()}!\nsecond\n\n"), (3, f"{long}x\nthird"), (4, None), (5, ""), (None, "first"), (6, "first")]
