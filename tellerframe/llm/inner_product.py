@@ -123,7 +123,8 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 10, block: int
     rotation = np.ascontiguousarray(axes[:, ::-1])
 
     ordered = rows.repartitionByRange(F.desc("length"), "id").sortWithinPartitions(F.desc("length"), "id")
-    blocks = stored(ordered.select("id", "vector").mapInPandas(_pack(width, block), PACKED), "vector-blocks")
+    blocks = stored(ordered.select("id", "vector").mapInPandas(_pack(width, block), PACKED)
+                    .withColumn("block", F.monotonically_increasing_id()), "vector-blocks")  # ids may repeat, blocks must not
     asked = stored(asked.mapInPandas(_pack(width, 1024), PACKED).select(
         F.col("block").alias("q_block"), F.col("ids").alias("q_ids"), F.col("vectors").alias("q_vectors"), F.col("n").alias("q_n")), "query-blocks")
 
@@ -140,7 +141,7 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 10, block: int
     pack = F.udf(lambda xs: np.array([-np.inf if x["score"] is None else float(x["score"]) for x in sorted(xs, key=lambda x: x["at"])]).tobytes(), "binary")
     known = (asked.select("q_block", F.posexplode(split("q_ids")).alias("at", "query_id")).join(floors, "query_id", "left")
              .groupBy("q_block").agg(pack(F.collect_list(F.struct("at", "score"))).alias("floors")))
-    rest = (blocks.join(longest.select("block", "longest", "n"), ["block", "longest", "n"], "left_anti")
+    rest = (blocks.join(longest.select("block"), "block", "left_anti")
             .crossJoin(asked.join(known, "q_block"))
             .select("q_ids", "q_vectors", "floors", "ids", "vectors").mapInArrow(search, RESULT))
     return _top(first.select("query_id", "vec_id", "score").unionByName(rest), k).select("query_id", "rank", "vec_id", "score")

@@ -25,6 +25,12 @@ def test_top_products_match_all_products(spark):
     assert inner_product.top_products(df.filter("false"), df.filter("false")).collect() == []
 
 
+def test_blocks_of_one_repeated_id_are_all_searched(spark):
+    df = spark.createDataFrame([(7, [9])] * 12 + [(1, [1]), (2, [2])], "id long, vector array<long>")
+    found = inner_product.top_products(df, df.filter("id = 1"), 13, block=4).collect()
+    assert sorted((r.rank, r.vec_id, r.score) for r in found) == [(k, 7, 9) for k in range(1, 13)] + [(13, 2, 2)]
+
+
 CAPTURE = "record_id string, warc_type string, target_uri string, captured_at long, status int, headers array<struct<name:string,value:string>>, url string"
 
 
