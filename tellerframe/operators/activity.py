@@ -148,3 +148,26 @@ def feed_mix(events: DataFrame, themes: Sequence[str] = THEMES, key: str = "acto
     counts = listed.groupBy(key).agg(F.count(F.lit(1)).alias("events"),
                                      *[F.count_if(F.col(theme) == t).alias(f"_{t}") for t in themes])
     return counts.select(key, "events", *[(F.col(f"_{t}") / F.col("events")).alias(f"{t}_share") for t in themes])
+
+
+def feed_transitions(events: DataFrame, themes: Sequence[str] = THEMES, key: str = "actor_id",
+                     time: str = "action_time", theme: str = "theme", period: int = 86_400) -> DataFrame:
+    """How often customers go from one feed to the same or another: transitions, customers and mean seconds between.
+
+    A customer's steps are its distinct (time, feed) pairs in order. They are sorted within days
+    (``period`` seconds), which bounds what one task sorts for a customer by the seconds of a day; the
+    last step of a day is then linked to the first of the customer's next active day.
+    """
+    steps = (events.where(F.col(key).isNotNull() & F.col(time).isNotNull() & F.col(theme).isin(*themes))
+             .select(F.col(key).alias("actor"), F.struct(F.col(time).alias("at"), F.col(theme).alias("feed")).alias("step")).distinct()
+             .withColumn("day", F.floor(F.col("step.at") / period)))
+    within = Window.partitionBy("actor", "day").orderBy("step")
+    linked = steps.select("actor", "day", "step", F.lead("step").over(within).alias("next"), F.lag("step").over(within).alias("previous"))
+    days = (linked.where(F.col("next").isNull() | F.col("previous").isNull()).groupBy("actor", "day")
+            .agg(F.max("step").alias("step"), F.min("step").alias("first")))
+    days = days.select("actor", "step", F.lead("first").over(Window.partitionBy("actor").orderBy("day")).alias("next"))
+    pairs = linked.select("actor", "step", "next").unionByName(days).where(F.col("next").isNotNull())
+    per_actor = (pairs.groupBy("actor", F.col("step.feed").alias("from_theme"), F.col("next.feed").alias("to_theme"))
+                 .agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("next.at") - F.col("step.at")).alias("gap")))
+    return (per_actor.groupBy("from_theme", "to_theme")
+            .agg(F.sum("n").alias("transitions"), F.count(F.lit(1)).alias("customers"), (F.sum("gap") / F.sum("n")).alias("mean_gap")))

@@ -172,3 +172,18 @@ def region_usage(atm: DataFrame, mapping: DataFrame, default: str = DEFAULT_REGI
     located = assign_region(counts, "address_zipcode", mapping, default)
     return located.groupBy("region").agg(F.sum("_n").alias("events"),
                                          F.count_distinct("actor_id").alias("customers"))
+
+
+def region_flows(atm: DataFrame, profiles: DataFrame, mapping: DataFrame, default: str = DEFAULT_REGION) -> DataFrame:
+    """ATM events and distinct customers per home region and region of the machine.
+
+    A customer's home is its contact region in the snapshot of the event's own load partition (the
+    smallest of several), ``default`` where there is none. Events are counted per customer, partition and
+    postal code first, so an active customer brings few rows to the joins.
+    """
+    home = (profiles.where(F.col("contact_loc").isNotNull()).groupBy(F.col("customer_id").alias("actor_id"), "partition_time")
+            .agg(F.min("contact_loc").alias("home_region")))
+    counts = atm.groupBy("actor_id", "partition_time", "address_zipcode").agg(F.count(F.lit(1)).alias("_n"))
+    located = assign_region(counts.join(home, ["actor_id", "partition_time"], "left"), "address_zipcode", mapping, default)
+    return (located.groupBy(F.coalesce("home_region", F.lit(default)).alias("home_region"), F.col("region").alias("atm_region"))
+            .agg(F.sum("_n").alias("events"), F.count_distinct("actor_id").alias("customers")))

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tellerframe.operators.skew import ROWS_PER_TASK, spread_join
 from tellerframe.schemas import EPOCH_1900_OFFSET, PROFILE_COLUMNS
 
 
@@ -70,6 +71,30 @@ def location_moves(profiles: DataFrame, loc: str = "contact_loc") -> DataFrame:
     return value_moves(profiles, "customer_id", "partition_time", loc, "old_loc", "new_loc")
 
 
+def as_of_snapshot(events: DataFrame, profiles: DataFrame, actor: str = "actor_id", at: str = "action_time",
+                   rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """Every event with the customer's profile as it was known when the event happened.
+
+    That is the latest snapshot at or before ``at``, its time in ``profile_time``; of
+    several rows of a customer in that snapshot, one is taken whole. Events before the
+    customer's first snapshot, or without customer or time, keep NULLs, so
+    each event gives one row and later snapshots change nothing.
+
+    A customer's snapshots become one row, a sorted array with an entry per
+    snapshot. The events are shuffled once to meet it, and those of a very active customer
+    are spread over tasks of about ``rows_per_task`` rows.
+    """
+    values = [c for c in PROFILE_COLUMNS if c not in ("customer_id", "partition_time")]
+    known = profiles.where(F.col("customer_id").isNotNull() & F.col("partition_time").isNotNull())
+    one = known.groupBy("customer_id", "partition_time").agg(F.max(F.struct(*values)).alias("row"))
+    history = (one.groupBy(F.col("customer_id").alias(actor))
+               .agg(F.collect_list(F.struct(F.col("partition_time").alias("profile_time"), "row")).alias("_history")))
+    joined = spread_join(events, history, actor, "left", rows_per_task=rows_per_task)
+    latest = F.array_max(F.filter("_history", lambda s: s["profile_time"] <= F.col(at)))
+    return (joined.select(*events.columns, latest.alias("_latest"))
+            .select(*events.columns, "_latest.profile_time", *[F.col(f"_latest.row.{c}").alias(c) for c in values]))
+
+
 CURRENT_COLUMNS = PROFILE_COLUMNS + ["first_seen", "snapshots"]
 
 

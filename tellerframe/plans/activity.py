@@ -14,11 +14,13 @@ from tellerframe.operators.activity import (
     activity_counts,
     actor_status,
     feed_mix,
+    feed_transitions,
     late_arrivals,
     log_scores,
     product_transitions,
     snapshot_pair,
 )
+from tellerframe.operators.history import as_of_snapshot
 from tellerframe.operators.segments import (
     SCORES,
     assign_segments,
@@ -128,6 +130,16 @@ def late_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return late_arrivals(read_table(spark, data_dir, "bank_event"))
 
 
+def channel_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From which feed to which customers go next, how often and after how long."""
+    return feed_transitions(read_table(spark, data_dir, "bank_event"))
+
+
+def events_with_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every event with the customer's profile as known when it happened."""
+    return as_of_snapshot(read_table(spark, data_dir, "bank_event"), read_table(spark, data_dir, "customer_profile"))
+
+
 _COUNTS_SQL = """
 SELECT actor_id,
        NULLIF(COUNT(*) FILTER (WHERE theme = 'cc_txn'), 0) AS cc_txn,
@@ -207,6 +219,23 @@ SELECT actor_id, COUNT(*) AS events,
 FROM bank_event WHERE theme IN ('cc_txn', 'atm', 'cti', 'mybank') GROUP BY actor_id
 """
 
+CHANNEL_TRANSITIONS_SQL = """
+WITH steps AS (SELECT DISTINCT actor_id, action_time, theme FROM bank_event
+               WHERE actor_id IS NOT NULL AND action_time IS NOT NULL AND theme IN ('cc_txn', 'atm', 'cti', 'mybank')),
+linked AS (SELECT actor_id, action_time, theme, LEAD(theme) OVER w AS to_theme, LEAD(action_time) OVER w AS to_time
+           FROM steps WINDOW w AS (PARTITION BY actor_id ORDER BY action_time, theme))
+SELECT theme AS from_theme, to_theme, COUNT(*) AS transitions, COUNT(DISTINCT actor_id) AS customers,
+       AVG(to_time - action_time) AS mean_gap
+FROM linked WHERE to_theme IS NOT NULL GROUP BY theme, to_theme
+"""
+
+# Which snapshot each event meets; the profile columns are those of any one row of it.
+EVENT_PROFILE_TIMES_SQL = """
+WITH p AS (SELECT DISTINCT customer_id, partition_time FROM customer_profile WHERE partition_time IS NOT NULL)
+SELECT e.*, p.partition_time AS profile_time
+FROM bank_event e ASOF LEFT JOIN p ON e.actor_id = p.customer_id AND e.action_time >= p.partition_time
+"""
+
 LATE_EVENTS_SQL = """
 WITH t AS (SELECT DISTINCT partition_time FROM bank_event WHERE partition_time IS NOT NULL),
 p AS (SELECT partition_time, LAG(partition_time) OVER (ORDER BY partition_time) AS prev FROM t)
@@ -216,19 +245,3 @@ SELECT e.theme, e.partition_time, COUNT(*) AS rows,
 FROM bank_event e LEFT JOIN p ON e.partition_time = p.partition_time
 GROUP BY e.theme, e.partition_time
 """
-
-__all__ = [
-    "customer_activity_by_period",
-    "customer_feed_mix",
-    "late_events",
-    "SCORES",
-    "activity_log_scores",
-    "channel_activity_counts",
-    "channel_activity_status",
-    "customer_segments",
-    "product_transitions_job",
-    "segment_centers_job",
-    "segment_projection_2d",
-    "standardized_features",
-    "status_rows",
-]

@@ -17,6 +17,7 @@ from tellerframe.operators.geography import (
     machine_pairs,
     machine_users_by_snapshot,
     profile_pairs,
+    region_flows,
     region_machines,
     region_usage,
     resolve_mapping,
@@ -242,6 +243,11 @@ def region_atm_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return region_usage(_atm(spark, data_dir), postal_mapping(spark, data_dir))
 
 
+def region_atm_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ATM events and customers from each home region to each region of machines."""
+    return region_flows(_atm(spark, data_dir), read_table(spark, data_dir, "customer_profile"), postal_mapping(spark, data_dir))
+
+
 def machine_zip_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """ATMs whose postal code changes between consecutive load partitions.
 
@@ -446,6 +452,16 @@ FROM atm LEFT JOIN mapping m ON atm.address_zipcode = m.contact_code
 GROUP BY COALESCE(m.region, 'O')
 """
 
+REGION_ATM_FLOWS_SQL = f"""
+WITH {PAYLOAD_VIEW_SQL}, {_MAPPING_SQL},
+home AS (SELECT customer_id, partition_time, MIN(contact_loc) AS home FROM customer_profile GROUP BY ALL)
+SELECT COALESCE(h.home, 'O') AS home_region, COALESCE(m.region, 'O') AS atm_region,
+       COUNT(*) AS events, COUNT(DISTINCT atm.actor_id) AS customers
+FROM atm LEFT JOIN mapping m ON atm.address_zipcode = m.contact_code
+LEFT JOIN home h ON atm.actor_id = h.customer_id AND atm.partition_time = h.partition_time
+GROUP BY ALL
+"""
+
 ATM_PAYLOAD_AUDIT_SQL = f"""
 WITH {PAYLOAD_VIEW_SQL},
 s AS (SELECT COUNT(*) AS n, COUNT(DISTINCT {{'v': trans_type}}) AS t, COUNT(DISTINCT {{'v': address_zipcode}}) AS z

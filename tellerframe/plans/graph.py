@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tellerframe.operators.communities import circles, influence
 from tellerframe.operators.graph import (
     bfs,
     count_edges,
@@ -109,6 +110,16 @@ def bfs_filtered_paths(spark: SparkSession, data_dir: str, source_name: str = BF
                edge_cond=F.col("relationship") != "friend")
 
 
+def influence_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each person's share of influence, over edges of any relationship."""
+    return influence(social_graph(spark, data_dir))
+
+
+def friend_circles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of people linked directly or indirectly by friend edges."""
+    return circles(social_graph(spark, data_dir))
+
+
 def graph_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the graph as Parquet, read it back and return the reloaded edges."""
     folder = run_folder(spark, "graph_round_trip")
@@ -192,3 +203,13 @@ FROM p WHERE hops = (SELECT l FROM lvl) AND head IN (SELECT id FROM t)
 
 BFS_SHORTEST_PATHS_SQL = _bfs_sql(BFS_MAX_HOPS)
 BFS_FILTERED_PATHS_SQL = _bfs_sql(BFS_FILTERED_MAX_HOPS, "AND relationship <> 'friend'")
+
+FRIEND_CIRCLES_SQL = """
+WITH RECURSIVE
+f AS (SELECT src, dst FROM social_edge WHERE relationship = 'friend'
+      AND src IN (SELECT id FROM social_vertex) AND dst IN (SELECT id FROM social_vertex)),
+links AS (SELECT src AS a, dst AS b FROM f UNION SELECT dst, src FROM f),
+reach(id, other) AS (SELECT id, id FROM social_vertex UNION SELECT reach.id, links.b FROM reach JOIN links ON links.a = reach.other),
+named AS (SELECT id, MIN(other) AS circle FROM reach GROUP BY id)
+SELECT id, circle, COUNT(*) OVER (PARTITION BY circle) AS members FROM named
+"""

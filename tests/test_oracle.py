@@ -12,6 +12,7 @@ CASES = [
     (activity.late_events, activity.LATE_EVENTS_SQL),
     (activity.customer_activity_by_period, activity.CUSTOMER_ACTIVITY_BY_PERIOD_SQL),
     (activity.customer_feed_mix, activity.CUSTOMER_FEED_MIX_SQL),
+    (activity.channel_transitions, activity.CHANNEL_TRANSITIONS_SQL),
     (activity.channel_activity_status, activity.CHANNEL_ACTIVITY_STATUS_SQL),
     (activity.product_transitions_job, activity.PRODUCT_TRANSITIONS_SQL),
     (activity.activity_log_scores, activity.ACTIVITY_LOG_SCORES_SQL),
@@ -38,6 +39,7 @@ CASES = [
     (atm.account_zip_conflicts, atm.ACCOUNT_ZIP_CONFLICTS_SQL),
     (atm.region_total_reconciliation, atm.REGION_TOTAL_RECONCILIATION_SQL),
     (atm.region_atm_usage, atm.REGION_ATM_USAGE_SQL),
+    (atm.region_atm_flows, atm.REGION_ATM_FLOWS_SQL),
     (atm.payload_fields_job, atm.PAYLOAD_FIELDS_SQL),
     (atm.atm_payload_audit, atm.ATM_PAYLOAD_AUDIT_SQL),
     (profiles.region_postal_codes, profiles.REGION_POSTAL_CODES_SQL),
@@ -64,6 +66,7 @@ CASES = [
     (graph.younger_follows_older, graph.YOUNGER_FOLLOWS_OLDER_SQL),
     (graph.bfs_shortest_paths, graph.BFS_SHORTEST_PATHS_SQL),
     (graph.bfs_filtered_paths, graph.BFS_FILTERED_PATHS_SQL),
+    (graph.friend_circles, graph.FRIEND_CIRCLES_SQL),
     (graph.graph_round_trip, graph.GRAPH_ROUND_TRIP_SQL),
     (holdings.cohort_history_job, holdings.COHORT_HISTORY_SQL),
     (holdings.tenure_cohort_history, holdings.TENURE_COHORT_HISTORY_SQL),
