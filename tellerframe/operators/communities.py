@@ -1,7 +1,7 @@
 """Whole-graph measures: influence of vertices, and the groups that links hold together.
 
 Both repeat a step over all links until nothing more changes. Every step ends in a
-checkpoint in the shared folder, so lineage stays one step deep and a lost
+table in the shared folder, so lineage stays one step deep and a lost
 executor costs part of one step.
 """
 
@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 from tellerframe.operators.graph import Graph, matchable_edges
 from tellerframe.operators.skew import ROWS_PER_TASK, copy, deal, heavy_keys, spread_join
 from tellerframe.session import shared_dir
+from tellerframe.sources.tables import materialize
 
+STEPS = 4  # of the influence sum between two stored tables
 
-def influence(g: Graph, damping: float = 0.85, error: float = 1e-4, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+
+def influence(g: Graph, damping: float = 0.85, error: float = 4e-4, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Share of influence per vertex (``id``, ``score``): links from influential vertices count more.
 
     With probability ``damping`` one moves along a random outgoing edge, otherwise (and always from a vertex without any)
@@ -24,31 +27,53 @@ def influence(g: Graph, damping: float = 0.85, error: float = 1e-4, rows_per_tas
 
     Jumps reach all vertices alike, those from vertices without edges too. So the scores are in proportion to z in
     ``z = 1 + damping * (what the edges bring)``, which needs no total in each step. z is the sum of what
-    walks of 0, 1, 2, ... edges bring. When walks of one length bring at most ``error`` to every
-    vertex, all longer ones together change no z by more than that share of it, and the sum ends.
+    walks of 0, 1, 2, ... edges bring. If one more edge changes that by a factor between ``low`` and
+    ``high`` at every vertex, it does so for all longer walks, whose sum thus lies between two geometric series. The middle
+    of the two is added as soon as no z can be off by more than ``error`` of itself. The factors of some graphs never
+    settle; there the sum ends when a step brings at most ``error`` to every vertex, since all later ones then bring at most
+    that share of z.
     """
     shared_dir(g.vertices.sparkSession)
-    counted = matchable_edges(g).groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"))
+    counted = materialize(matchable_edges(g).groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n")), "influence-edges")
     total = counted.groupBy("src").agg(F.sum("n").alias("total"))
-    links = spread_join(counted, total, "src", rows_per_task=rows_per_task).select(
-        "src", "dst", (F.lit(damping) * F.col("n") / F.col("total")).alias("weight")).checkpoint()
-    heavy = heavy_keys(links, "src", rows_per_task).checkpoint()
-    # Partitioned once; a step moves only what the vertices pass on.
-    links = deal(links, "src", heavy).repartition("src", "_part").checkpoint()
-    state = g.vertices.select("id", F.lit(1.0).alias("step"), F.lit(1.0).alias("z")).checkpoint()
-    while (state.agg(F.max("step")).first()[0] or 0) > error:
-        passed = copy(state.where("step > 0").select(F.col("id").alias("src"), "step"), "src", heavy)
-        brought = links.join(passed, ["src", "_part"]).select(F.col("dst").alias("id"), (F.col("weight") * F.col("step")).alias("step"), F.lit(0.0).alias("z"))
-        state = (brought.unionByName(state.select("id", F.lit(0.0).alias("step"), "z")).groupBy("id")
-                 .agg(F.sum("step").alias("step"), (F.sum("z") + F.sum("step")).alias("z")).checkpoint())
-    return state.crossJoin(F.broadcast(state.agg(F.sum("z").alias("all")))).select("id", (F.col("z") / F.col("all")).alias("score"))
+    heavy = materialize(heavy_keys(counted, "src", rows_per_task), "influence-hubs")
+    # An edge without weight keeps what a vertex has. All are partitioned once, and a step moves only the vertices.
+    links = (deal(counted, "src", heavy).join(copy(total, "src", heavy), ["src", "_part"])
+             .select("src", "_part", "dst", (F.lit(damping) * F.col("n") / F.col("total")).alias("weight"))
+             .unionByName(g.vertices.select(F.col("id").alias("src"), F.lit(0).cast("long").alias("_part"), F.col("id").alias("dst"), F.lit(None).cast("double").alias("weight")))
+             .repartition("src", "_part").checkpoint())
+    hubs = not heavy.isEmpty()
+    keeps = F.col("weight").isNull()
+    state = g.vertices.select("id", F.lit(0.0).alias("before"), F.lit(1.0).alias("step"), F.lit(1.0).alias("z"))
+    while True:
+        for _ in range(STEPS):
+            passed = state.select(F.col("id").alias("src"), "step", "z")
+            passed = copy(passed, "src", heavy) if hubs else passed.withColumn("_part", F.lit(0).cast("long"))
+            state = (links.join(passed, ["src", "_part"])
+                     .select(F.col("dst").alias("id"), F.when(keeps, F.col("step")).otherwise(0.0).alias("before"),
+                             F.when(keeps, 0.0).otherwise(F.col("weight") * F.col("step")).alias("step"), F.when(keeps, F.col("z")).otherwise(0.0).alias("z"))
+                     .groupBy("id").agg(F.sum("before").alias("before"), F.sum("step").alias("step"), (F.sum("z") + F.sum("step")).alias("z")))
+        state = materialize(state, "influence-step")
+        factor = F.when(F.col("before") > 0, F.col("step") / F.col("before"))
+        low, high, most, share = state.agg(F.min(factor), F.max(factor), F.max("step"), F.max(F.col("step") / F.col("z"))).first()
+        if not most or most <= error:
+            rest = 0.0
+            break
+        if high < 1:
+            least, greatest = low / (1 - low), high / (1 - high)
+            if (greatest - least) / 2 * share <= error:
+                rest = (least + greatest) / 2
+                break
+    scores = state.select("id", (F.col("z") + F.lit(rest) * F.col("step")).alias("z"))
+    return scores.crossJoin(F.broadcast(scores.agg(F.sum("z").alias("all")))).select("id", (F.col("z") / F.col("all")).alias("score"))
 
 
 def _roots(parents: DataFrame, rows_per_task: int) -> DataFrame:
     """Replace each parent (``root``) by its own parent until all are roots; the distance halves each time."""
     while True:
         above = parents.select(F.col("id").alias("root"), F.col("root").alias("above"))
-        jumped = spread_join(parents, above, "root", rows_per_task=rows_per_task).checkpoint()
+        jumped = spread_join(parents, above, "root", rows_per_task=rows_per_task)
+        jumped = materialize(jumped, "group-parents")
         parents = jumped.select("id", F.col("above").alias("root"))
         if jumped.where("above != root").isEmpty():
             return parents
@@ -65,18 +90,20 @@ def linked_groups(links: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataF
     shared_dir(links.sparkSession)
     pairs = links.where("src != dst").select(F.explode(F.array(
         F.struct(F.col("src").alias("a"), F.col("dst").alias("b")), F.struct(F.col("dst").alias("a"), F.col("src").alias("b")))).alias("p"))
-    pairs = pairs.select("p.*").distinct().checkpoint()
-    groups = pairs.select(F.col("a").alias("id"), F.col("a").alias("root")).distinct().checkpoint()
+    pairs = materialize(pairs.select("p.*").distinct(), "group-links")
+    groups = materialize(pairs.select(F.col("a").alias("id"), F.col("a").alias("root")).distinct(), "groups")
     while not pairs.isEmpty():
-        parents = pairs.groupBy(F.col("a").alias("id")).agg(F.min("b").alias("root")).select("id", F.least("id", "root").alias("root")).checkpoint()
-        parents = _roots(parents, rows_per_task)
+        parents = pairs.groupBy(F.col("a").alias("id")).agg(F.min("b").alias("root")).select("id", F.least("id", "root").alias("root"))
+        parents = _roots(materialize(parents, "group-parents"), rows_per_task)
 
         def renamed(old: str, new: str) -> DataFrame:
             return parents.select(F.col("id").alias(old), F.col("root").alias(new))
 
-        groups = spread_join(groups, renamed("root", "new"), "root", "left", rows_per_task).select("id", F.coalesce("new", "root").alias("root")).checkpoint()
-        ends = spread_join(spread_join(pairs, renamed("a", "x"), "a", rows_per_task=rows_per_task), renamed("b", "y"), "b", rows_per_task=rows_per_task)
-        pairs = ends.where("x != y").select(F.col("x").alias("a"), F.col("y").alias("b")).distinct().checkpoint()
+        groups = spread_join(groups, renamed("root", "new"), "root", "left", rows_per_task)
+        groups = materialize(groups.select("id", F.coalesce("new", "root").alias("root")), "groups")
+        half = spread_join(pairs, renamed("a", "x"), "a", rows_per_task=rows_per_task).where("x != b").select("x", "b").distinct()
+        ends = spread_join(materialize(half, "group-links"), renamed("b", "y"), "b", rows_per_task=rows_per_task)
+        pairs = materialize(ends.where("x != y").select(F.col("x").alias("a"), F.col("y").alias("b")).distinct(), "group-links")
     return groups
 
 
@@ -86,5 +113,6 @@ def circles(g: Graph, relationship: str = "friend", rows_per_task: int = ROWS_PE
     A circle is held together by edges of one relationship between vertices of the graph, taken in either direction.
     """
     links = matchable_edges(Graph(g.vertices, g.edges.where(F.col("relationship") == relationship)))
-    named = g.vertices.select("id").join(linked_groups(links, rows_per_task), "id", "left").select("id", F.coalesce("root", "id").alias("circle"))
+    named = g.vertices.select("id").join(linked_groups(links, rows_per_task), "id", "left")
+    named = materialize(named.select("id", F.coalesce("root", "id").alias("circle")), "circles")
     return spread_join(named, named.groupBy("circle").agg(F.count(F.lit(1)).alias("members")), "circle", rows_per_task=rows_per_task).select("id", "circle", "members")

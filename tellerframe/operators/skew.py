@@ -47,7 +47,10 @@ def spread_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner",
     """Equi-join on ``key`` (``inner`` or ``left``) in which a key of ``left`` may hold much of the table.
 
     The rows of a heavy key are dealt to parts, and the matching rows of ``right`` are copied
-    to each, so ``right`` should have few rows per key.
+    to each, so ``right`` should have few rows per key. ``left`` is read to count
+    its rows first, so it should be a stored table.
     """
+    if left.count() <= rows_per_task:  # no key can be heavy
+        return left.join(right, key, how)
     heavy = heavy_keys(left, key, rows_per_task)
     return deal(left, key, heavy).join(copy(right, key, heavy), [key, "_part"], how).drop("_part")

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tellerframe.session import run_folder
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``; filters and projections reach the scan."""
@@ -28,6 +30,17 @@ def load_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate result to a new folder shared by the cluster and read it back.
+
+    It is computed once, and a lost executor costs a read of it. Later plans
+    begin at this table, which keeps those of long loops short.
+    """
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def run_sql(spark: SparkSession, query: str, **tables: DataFrame) -> DataFrame:
     """Register each keyword argument as a temporary view and run ``query``."""
     for name, df in tables.items():
