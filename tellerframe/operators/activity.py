@@ -96,6 +96,20 @@ def product_transitions(status: DataFrame, key: str = "actor_id") -> DataFrame:
             .agg(F.count(F.lit(1)).alias("customers")))
 
 
+def product_uptake(status: DataFrame, group: str = "prediction", key: str = "actor_id") -> DataFrame:
+    """Distinct actors per group and product: all, holders at the start and the end, and those who gained or dropped it.
+
+    Rows are first reduced to one per actor and product, so repeated profile rows count once.
+    """
+    stacked = status.select(group, key, F.explode(F.array(*[
+        F.struct(F.lit(short).alias("product"), F.col(f"start_{short}").alias("s"), F.col(f"end_{short}").alias("e"))
+        for short, _ in PROFILE_PRODUCTS])).alias("p"))
+    s, e = F.col("p.s"), F.col("p.e")
+    tests = {"start_holders": s == "Y", "end_holders": e == "Y", "gained": (s == "N") & (e == "Y"), "dropped": (s == "Y") & (e == "N")}
+    actors = stacked.groupBy(group, "p.product", key).agg(*[F.max(F.coalesce(test, F.lit(False))).alias(n) for n, test in tests.items()])
+    return actors.groupBy(group, "product").agg(F.count(F.lit(1)).alias("customers"), *[F.count_if(n).alias(n) for n in tests])
+
+
 SCORE_COLUMNS = [("cctxn_score", "cc_txn"), ("atm_score", "atm"),
                  ("cti_score", "cti"), ("mybank_score", "mybank")]
 

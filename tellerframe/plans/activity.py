@@ -18,6 +18,7 @@ from tellerframe.operators.activity import (
     late_arrivals,
     log_scores,
     product_transitions,
+    product_uptake,
     snapshot_pair,
 )
 from tellerframe.operators.history import as_of_snapshot
@@ -30,7 +31,8 @@ from tellerframe.operators.segments import (
     standardize,
 )
 from tellerframe.session import run_folder
-from tellerframe.sources.tables import load_table, read_table, save_table
+from tellerframe.sources.results import new_folder, publish, published, result_place
+from tellerframe.sources.tables import load_table, materialize, read_table, run_sql, save_table
 
 
 def channel_activity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,15 +54,15 @@ def status_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return actor_status(activity_counts(events), start, end)
 
 
-def channel_activity_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def channel_activity_status(spark: SparkSession, data_dir: str, place: str | None = None) -> DataFrame:
     """Per active customer: counts per feed and product flags at start and end.
 
-    The result is written as Parquet (replacing an earlier result) and read
-    back, sorted by actor.
+    The result is written as Parquet to ``place``, where it replaces that of an earlier run,
+    and read back, sorted by actor.
     """
-    out = run_folder(spark, "channel_activity_status")
-    save_table(status_rows(spark, data_dir), out)
-    return load_table(spark, out).orderBy("actor_id")
+    place = place or result_place(spark, "channel_activity_status", data_dir)
+    publish(status_rows(spark, data_dir), place)
+    return published(spark, place).orderBy("actor_id")
 
 
 def product_transitions_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,16 +90,25 @@ def _fitted(spark: SparkSession, data_dir: str, folder: str):
     return scores, model
 
 
-def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_segments(spark: SparkSession, data_dir: str, place: str | None = None) -> DataFrame:
     """Two k-means segments of standardised log activity.
 
-    Saves the fitted pipeline and writes the per-customer assignment as
-    Parquet; returns the assignment read back from that table.
+    The per-customer assignment is written as Parquet to ``place``, with the fitted pipeline in ``model`` beside
+    it; both replace those of an earlier run together. Returns the assignment read back.
     """
-    folder = run_folder(spark, "customer_segments")
+    place = place or result_place(spark, "customer_segments", data_dir)
+    folder = new_folder(place)
     scores, model = _fitted(spark, data_dir, folder)
-    save_table(assign_segments(model, scores), f"{folder}/predictions")
-    return load_table(spark, f"{folder}/predictions")
+    publish(assign_segments(model, scores), place, folder=folder)
+    return published(spark, place)
+
+
+def segment_product_uptake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per segment and product: customers who held, gained and dropped it between the two snapshots."""
+    status = materialize(status_rows(spark, data_dir), "uptake-status")
+    scores = log_scores(status).distinct()
+    segments = assign_segments(fit_segments(log_scores(status)), scores).select("actor_id", "prediction")
+    return product_uptake(status.join(segments, "actor_id"))
 
 
 def segment_centers_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,6 +146,21 @@ def channel_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_transitions(read_table(spark, data_dir, "bank_event"))
 
 
+ACTIVITY_TEXT = "SELECT actor_id, count(*) AS events FROM event WHERE actor_id IS NOT NULL GROUP BY actor_id"
+
+WEALTH_TEXT = """
+SELECT p.partition_time, p.wealth_flag, count(*) AS profile_rows, avg(a.events) AS mean_events, avg(p.aum) AS mean_aum
+FROM profile p JOIN activity a ON p.customer_id = a.actor_id
+GROUP BY p.partition_time, p.wealth_flag
+"""
+
+
+def activity_by_wealth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean activity and assets of active customers per snapshot and wealth flag, as two SQL texts over named tables."""
+    activity = run_sql(spark, ACTIVITY_TEXT, event=read_table(spark, data_dir, "bank_event"))
+    return run_sql(spark, WEALTH_TEXT, profile=read_table(spark, data_dir, "customer_profile"), activity=activity)
+
+
 def events_with_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event with the customer's profile as known when it happened."""
     return as_of_snapshot(read_table(spark, data_dir, "bank_event"), read_table(spark, data_dir, "customer_profile"))
@@ -219,6 +245,12 @@ SELECT actor_id, COUNT(*) AS events,
 FROM bank_event WHERE theme IN ('cc_txn', 'atm', 'cti', 'mybank') GROUP BY actor_id
 """
 
+ACTIVITY_BY_WEALTH_SQL = """
+SELECT p.partition_time, p.wealth_flag, COUNT(*) AS profile_rows, AVG(a.events) AS mean_events, AVG(p.aum) AS mean_aum
+FROM customer_profile p JOIN (SELECT actor_id, COUNT(*) AS events FROM bank_event GROUP BY actor_id) a ON p.customer_id = a.actor_id
+GROUP BY p.partition_time, p.wealth_flag
+"""
+
 CHANNEL_TRANSITIONS_SQL = """
 WITH steps AS (SELECT DISTINCT actor_id, action_time, theme FROM bank_event
                WHERE actor_id IS NOT NULL AND action_time IS NOT NULL AND theme IN ('cc_txn', 'atm', 'cti', 'mybank')),

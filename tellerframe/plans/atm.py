@@ -39,7 +39,8 @@ from tellerframe.operators.quality import (
     reconcile,
     row_count,
 )
-from tellerframe.session import run_folder, shared_dir
+from tellerframe.session import shared_dir
+from tellerframe.sources.results import current_versions, make_current, new_folder, result_place
 from tellerframe.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -97,13 +98,18 @@ def atm_usage_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return usage_edges(feed_rows(read_table(spark, data_dir, "bank_event"), "atm"))
 
 
-def customer_atm_dot_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct ``customer -> machine`` lines, written as UTF-8 text files."""
+def customer_atm_dot_export(spark: SparkSession, data_dir: str, place: str | None = None) -> DataFrame:
+    """Distinct ``customer -> machine`` lines, written as UTF-8 text files.
+
+    The files are in ``text`` of the current folder of ``place`` and replace those of an earlier run.
+    """
     lines = dot_lines(feed_rows(read_table(spark, data_dir, "bank_event"), "atm")
                       .where(F.col("actor_id").isNotNull() & F.col("channel_id").isNotNull()))
-    out = run_folder(spark, "customer_atm_dot_export")
-    lines.write.mode("overwrite").text(out)
-    return spark.read.text(out).withColumnRenamed("value", "line")
+    place = place or result_place(spark, "customer_atm_dot_export", data_dir)
+    folder = new_folder(place)
+    lines.write.text(f"{folder}/text")
+    make_current(spark, place, folder)
+    return spark.read.text(f"{current_versions(spark, place)[''].folder}/text").withColumnRenamed("value", "line")
 
 
 def machine_customers_job(spark: SparkSession, data_dir: str) -> DataFrame:

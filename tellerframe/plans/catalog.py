@@ -17,6 +17,10 @@ JOBS: dict[str, Job] = {
     "late_events": activity.late_events,
     "customer_activity_by_period": activity.customer_activity_by_period,
     "customer_feed_mix": activity.customer_feed_mix,
+    "events_with_profile": activity.events_with_profile,
+    "channel_transitions": activity.channel_transitions,
+    "activity_by_wealth": activity.activity_by_wealth,
+    "segment_product_uptake": activity.segment_product_uptake,
     "product_transitions": activity.product_transitions_job,
     "activity_log_scores": activity.activity_log_scores,
     "standardized_features": activity.standardized_features,
@@ -37,6 +41,7 @@ JOBS: dict[str, Job] = {
     "shared_atm_customers": atm.shared_atm_customers,
     "postal_region_mapping": atm.postal_region_mapping,
     "region_atm_map": atm.region_atm_map,
+    "region_atm_flows": atm.region_atm_flows,
     "region_atm_usage": atm.region_atm_usage,
     "atm_zip_coverage": atm.atm_zip_coverage,
     "zip_machines": atm.zip_machines,
@@ -78,6 +83,7 @@ JOBS: dict[str, Job] = {
     "panel_balance": holdings.panel_balance_job,
     "holdings_monthly_holders": holdings.holdings_monthly_holders,
     "holdings_product_changes": holdings.holdings_product_changes,
+    "next_product_ranking": holdings.next_product_ranking,
     # Social graph.
     "build_social_graph": graph.build_social_graph,
     "in_degrees": graph.in_degrees_job,
@@ -90,5 +96,7 @@ JOBS: dict[str, Job] = {
     "younger_follows_older": graph.younger_follows_older,
     "bfs_shortest_paths": graph.bfs_shortest_paths,
     "bfs_filtered_paths": graph.bfs_filtered_paths,
+    "influence_ranking": graph.influence_ranking,
+    "friend_circles": graph.friend_circles,
     "graph_round_trip": graph.graph_round_trip,
 }

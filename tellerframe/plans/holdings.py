@@ -19,6 +19,7 @@ from tellerframe.operators.cohorts import (
     product_changes,
 )
 from tellerframe.operators.profiling import top_rows
+from tellerframe.operators.recommendation import CATEGORIES, fit_uptake, open_products, rank_products
 from tellerframe.schemas import HOLDINGS_FLAGS
 from tellerframe.session import run_folder
 from tellerframe.sources.holdings import (
@@ -28,7 +29,7 @@ from tellerframe.sources.holdings import (
     header_line,
     parse_holdings,
 )
-from tellerframe.sources.tables import read_table, save_table
+from tellerframe.sources.tables import materialize, read_table, save_table
 
 # The reporting date of the cohort jobs and the join-date cutoff of the member jobs.
 REPORTING_DATE = "2021-01-28"
@@ -120,6 +121,25 @@ def holdings_product_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return product_changes(clean_holdings(_body(spark, data_dir)))
 
 
+def next_product_ranking(spark: SparkSession, data_dir: str, predict: str | None = None, model_path: str | None = None) -> DataFrame:
+    """Per customer, the products not held in the last month before ``predict``, ranked by the chance of holding them then.
+
+    ``predict`` is a reporting date, by default the latest; rows of that date or later are not used.
+    The fitted model is saved at ``model_path``, by default in a new folder of the shared one.
+    """
+    rows = clean_holdings(_body(spark, data_dir))
+    months = sorted(r[0] for r in rows.select("fecha_dato").where("fecha_dato is not null").distinct().collect())
+    predict = predict or (months[-1] if months else "")
+    months = [m for m in months if m < predict]
+    if not months:
+        return spark.createDataFrame([], "ncodpers string, product string, score double, rank int")
+    known = materialize(open_products(rows, months), "open-products")
+    counts = known.where("taken is not null").groupBy("month", *CATEGORIES, "taken").agg(F.count(F.lit(1)).alias("n"))
+    model = fit_uptake(counts, len(months) - 1)
+    model.write().overwrite().save(model_path or run_folder(spark, "next_product_model"))
+    return rank_products(model, known.where(F.col("month") == len(months)))
+
+
 def _flag_list_sql() -> str:
     return ", ".join(f"flags[{i + 1}] AS {name}" for i, name in enumerate(HOLDINGS_FLAGS))
 

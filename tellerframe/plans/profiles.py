@@ -29,7 +29,9 @@ from tellerframe.operators.quality import (
     row_count,
 )
 from tellerframe.operators.stats import group_means, linear_fit
-from tellerframe.session import run_folder, shared_dir
+from tellerframe.schemas import PROFILE_COLUMNS
+from tellerframe.session import shared_dir
+from tellerframe.sources.results import current_versions, new_folder, publish, published, result_place
 from tellerframe.sources.tables import load_table, read_table, save_table
 
 
@@ -174,34 +176,27 @@ def location_moves_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return location_moves(_profiles(spark, data_dir))
 
 
-def current_customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the snapshots in time order into a stored current table; return its final state.
+def current_customer_profile(spark: SparkSession, data_dir: str, place: str | None = None) -> DataFrame:
+    """Upsert the snapshots that are new into the stored current table; return its state.
 
-    The profile table is scanned once: rows are reduced to one per
-    (customer, snapshot) and written partitioned by snapshot, so each merge
-    reads only its own partition. Each merge reads the stored table and the
-    next snapshot and writes a new version of the table, so lineage stays
-    one merge deep.
+    The table is kept at ``place``. It remembers each merged snapshot by its number of rows
+    and a sum of their hashes. A run merges all snapshots it doesn't know in one write, and changes nothing if it
+    knows them all. If a merged snapshot has changed since or is gone, the table is built again from all.
     """
-    p = _profiles(spark, data_dir)
-    folder = run_folder(spark, "current_customer_profile")
-    others = [c for c in p.columns if c not in ("customer_id", "partition_time")]
-    reduced = (p.where(F.col("partition_time").isNotNull())
-               .groupBy("customer_id", "partition_time")
-               .agg(F.first(F.struct(*others)).alias("r"))
-               .select("customer_id", "r.*", "partition_time"))
-    save_table(reduced, f"{folder}/snapshots", partition_by=["partition_time"])
-    snapshots = spark.read.schema(reduced.schema).parquet(f"{folder}/snapshots").select(*p.columns)
-    times = [r[0] for r in snapshot_times(snapshots).select("partition_time").collect()]
-    current = None
-    for t in times:
-        merged = upsert_snapshot(current, snapshot(snapshots, t))
-        path = f"{folder}/v_{t}"
-        save_table(merged, path)
-        current = load_table(spark, path)
-    if current is None:
-        return current_columns(current_profile(p))
-    return current_columns(current)
+    place = place or result_place(spark, "current_customer_profile", data_dir)
+    p = _profiles(spark, data_dir).where(F.col("partition_time").isNotNull())
+    digest = F.sum(F.xxhash64(*PROFILE_COLUMNS).cast("decimal(38, 0)")).cast("string")
+    seen = {r[0]: (r[1], r[2]) for r in p.groupBy("partition_time").agg(F.count(F.lit(1)), digest).collect()}
+    stored = current_versions(spark, place)
+    merged = {r[0]: (r[1], r[2]) for r in load_table(spark, f"{stored[''].folder}/merged").collect()} if stored else {}
+    if not stored or merged != seen:
+        kept = all(seen.get(t) == v for t, v in merged.items())
+        new = [t for t in seen if t not in merged or not kept]
+        current = published(spark, place) if stored and kept else None
+        folder = new_folder(place)
+        spark.createDataFrame([(t, *v) for t, v in seen.items()], "time bigint, rows bigint, digest string").coalesce(1).write.parquet(f"{folder}/merged")
+        publish(upsert_snapshot(current, p.where(F.col("partition_time").isin(new))), place, folder=folder)
+    return current_columns(published(spark, place))
 
 
 def current_customer_profile_at_once(spark: SparkSession, data_dir: str) -> DataFrame:

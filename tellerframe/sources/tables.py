@@ -42,7 +42,13 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
 
 
 def run_sql(spark: SparkSession, query: str, **tables: DataFrame) -> DataFrame:
-    """Register each keyword argument as a temporary view and run ``query``."""
-    for name, df in tables.items():
-        df.createOrReplaceTempView(name)
-    return spark.sql(query)
+    """Answer SQL text over the tables named in the call.
+
+    The names hold for this text only: they take precedence over views and tables of the session, leave no trace in it, and may stand for other
+    tables in the next call. To query a result, name it in a later call.
+    """
+    if not tables:
+        return spark.sql(query)
+    named = ", ".join(f"`{name}` AS (SELECT * FROM {{t{i}}})" for i, name in enumerate(tables))
+    text = query.strip().rstrip(";").replace("{", "{{").replace("}", "}}")
+    return spark.sql(f"WITH {named} SELECT * FROM (\n{text}\n)", **{f"t{i}": df for i, df in enumerate(tables.values())})

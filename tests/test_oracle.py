@@ -12,6 +12,7 @@ CASES = [
     (activity.late_events, activity.LATE_EVENTS_SQL),
     (activity.customer_activity_by_period, activity.CUSTOMER_ACTIVITY_BY_PERIOD_SQL),
     (activity.customer_feed_mix, activity.CUSTOMER_FEED_MIX_SQL),
+    (activity.activity_by_wealth, activity.ACTIVITY_BY_WEALTH_SQL),
     (activity.channel_transitions, activity.CHANNEL_TRANSITIONS_SQL),
     (activity.channel_activity_status, activity.CHANNEL_ACTIVITY_STATUS_SQL),
     (activity.product_transitions_job, activity.PRODUCT_TRANSITIONS_SQL),
