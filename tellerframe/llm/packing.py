@@ -30,18 +30,13 @@ CAPACITY = 1024
 END = 2  # id after each document
 GROUPS = 256  # in which the pieces of one length are numbered
 
-_known: dict[str, WordTable] = {}  # by vocabulary
-
 
 def _words(vocabulary: str) -> WordTable:
-    """What this Python worker knows of the words' ids."""
-    if vocabulary not in _known:
-        _known.clear()
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-        tokenizer = Tokenizer.from_str(vocabulary)
-        tokenizer.encode_special_tokens = True
-        _known[vocabulary] = WordTable(lambda words: [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)])
-    return _known[vocabulary]
+    """The ids of the words that one task meets; they are forgotten with it, as Python workers live on after their stage."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
+    tokenizer = Tokenizer.from_str(vocabulary)
+    tokenizer.encode_special_tokens = True
+    return WordTable(lambda words: [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)])
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, end: int = END) -> DataFrame:

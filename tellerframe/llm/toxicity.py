@@ -27,6 +27,7 @@ SAMPLE = 16_000  # labelled texts to learn from, about
 STEPS = 32_000  # texts seen while learning, repeats included
 ALPHA, BETA, L1, L2 = 0.3, 1.0, 1.5, 1.0
 THRESHOLD = 0.3
+SLICE = 2 << 20  # bytes of text whose features are held at once
 BIAS = 0  # index of the feature that every text has
 
 
@@ -75,7 +76,7 @@ def _learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, "text"):
+    for batch in slices(batches, "text", SLICE):
         index, rows = features(batch.column("text"))
         order = np.argsort(rows, kind="stable")
         cuts = np.searchsorted(rows[order], np.arange(1, batch.num_rows))
@@ -102,7 +103,7 @@ def score_texts(docs: DataFrame, weights: tuple[np.ndarray, np.ndarray]) -> Data
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.zeros(1 << BITS)
         table[kept.value[0]] = kept.value[1]
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SLICE):
             index, rows = features(batch.column("text"))
             matter = table[index] != 0
             pairs = np.unique((rows[matter] << BITS) | index[matter])
