@@ -20,35 +20,57 @@ from tellerframe.llm.toxicity import toxicity
 from tellerframe.sources.tables import read_table
 
 
-def _keep(docs: DataFrame, judged: DataFrame) -> DataFrame:
-    """The documents whose ids are in ``judged``; a NULL id is kept."""
-    ids = judged.select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(ids, F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
+def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The documents whose ids are not in ``rejected``.
+
+    Rows that share an id, or have none, are judged together: one that is rejected takes the others with it. The
+    ids are stored first. So few of them can be broadcast, and then no text is shuffled.
+    """
+    ids = stored(rejected.select("doc_id").distinct(), "rejected-ids")
+    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["doc_id"]), "left_anti")
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality classifier accepts."""
-    return _keep(docs, quality(docs, read_table(spark, sf_dir, "labels")).filter("predicted = 1"))
+    """Documents that the quality classifier accepts, with all their columns.
+
+    A NULL text counts as empty. Rows that share an id, or have none, stay or go together. No documents give none.
+    """
+    return _without(docs, quality(docs, read_table(spark, sf_dir, "labels")).filter("predicted = 0"))
 
 
 def clean_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the toxicity classifier doesn't reject."""
-    return _keep(docs, toxicity(docs, read_table(spark, sf_dir, "labels")).filter("predicted = 0"))
+    """Documents that the toxicity classifier doesn't reject, with all their columns.
+
+    A NULL text counts as empty. Rows that share an id, or have none, stay or go together. No documents give none.
+    """
+    return _without(docs, toxicity(docs, read_table(spark, sf_dir, "labels")).filter("predicted = 1"))
 
 
 def distinct_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without lines that an earlier document has; those with nothing left are dropped."""
-    left = dedup_lines(docs).filter("size(removed) = 0 or trim(text) <> ''").drop("removed")
+    """Documents without lines that an earlier document has; those with nothing left are dropped.
+
+    Rows without an id or a text stay as they are. Of rows equal in id and text, all keep the same lines.
+    """
+    removed = "removed"
+    while removed in docs.columns:
+        removed += "_"
+    left = dedup_lines(docs, removed).filter((F.size(removed) == 0) | (F.trim("text") != ""))
     return left.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, that with the smallest id, of each group of near duplicates."""
-    return _keep(docs, jaccard_components(docs).filter("component_id is null or component_id = doc_id"))
+    """One document, that with the smallest id, of each group of near duplicates.
+
+    Rows without an id or without words have no duplicates. Rows that share an id stay or go together.
+    """
+    return _without(docs, jaccard_components(docs).filter("component_id <> doc_id"))
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Where the tokens of each document go in sequences of 1024."""
+    """Where the tokens of each document go in sequences of 1024, the pieces of long ones row by row.
+
+    A NULL text counts as empty, which is one token; repeated ids are documents of their own.
+    """
     return packed_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
 
 
