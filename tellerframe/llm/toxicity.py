@@ -9,6 +9,7 @@ is left is a short list that every task gets.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -43,8 +44,8 @@ def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.maximum(index, 1), np.concatenate([r for _, r in found])
 
 
-def fit_ftrl(texts: list[np.ndarray], labels: np.ndarray, steps: int = STEPS) -> np.ndarray:
-    """Weights of a logistic regression; ``texts`` holds each text's distinct feature indexes."""
+def fit_ftrl(texts: list[np.ndarray], labels: np.ndarray, steps: int = STEPS) -> tuple[np.ndarray, np.ndarray]:
+    """Weights of a logistic regression, by index where they aren't zero; ``texts`` holds each text's distinct feature indexes."""
     z, n = np.zeros(1 << BITS), np.zeros(1 << BITS)
 
     def weights(i):
@@ -59,7 +60,8 @@ def fit_ftrl(texts: list[np.ndarray], labels: np.ndarray, steps: int = STEPS) ->
             grown = n[i] + g * g
             z[i] += g - (np.sqrt(grown) - np.sqrt(n[i])) / ALPHA * w
             n[i] = grown
-    return weights(np.arange(1 << BITS))
+    kept = np.flatnonzero((z > L1) | (z < -L1))
+    return kept, weights(kept)
 
 
 def _learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -69,10 +71,9 @@ def _learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for one, label in zip(batch.column("features"), batch.column("label")):
             texts.append(np.frombuffer(one.as_py(), np.int32))
             labels.append(label.as_py())
-    order = sorted(range(len(texts)), key=lambda k: texts[k].tobytes())  # the order of arrival varies
-    w = fit_ftrl([texts[k] for k in order], np.array(labels, float)[order]) if texts else np.zeros(1)
-    kept = np.flatnonzero(w)
-    yield pa.RecordBatch.from_arrays([pa.array(kept, pa.int32()), pa.array(w[kept], pa.float64())], ["feature", "weight"])
+    order = sorted(range(len(texts)), key=lambda k: hashlib.blake2b(texts[k], digest_size=16).digest())  # the order of arrival varies
+    kept, weights = fit_ftrl([texts[k] for k in order], np.array(labels, float)[order])
+    yield pa.RecordBatch.from_arrays([pa.array(kept, pa.int32()), pa.array(weights, pa.float64())], ["feature", "weight"])
 
 
 def _distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
