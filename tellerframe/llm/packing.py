@@ -36,7 +36,12 @@ def _words(vocabulary: str) -> WordTable:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
     tokenizer = Tokenizer.from_str(vocabulary)
     tokenizer.encode_special_tokens = True
-    return WordTable(lambda words: [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)])
+
+    def encode(words: list[str]) -> list[list[int]]:
+        # An encoding is many times as large as its ids, so few are held at once.
+        return [e.ids for at in range(0, len(words), 4096) for e in tokenizer.encode_batch_fast(words[at:at + 4096], add_special_tokens=False)]
+
+    return WordTable(encode)
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = CAPACITY, end: int = END) -> DataFrame:

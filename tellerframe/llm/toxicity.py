@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tellerframe.llm.labelled import fold, training_sample
-from tellerframe.llm.words import BASE, PUNCTUATION, mix, slices, string_buffers, word_hashes
+from tellerframe.llm.words import BASE, PUNCTUATION, mix, release_memory, slices, string_buffers, word_hashes
 from tellerframe.sources.tables import read_table
 
 BITS = 22  # of a feature's index
@@ -74,6 +74,8 @@ def _learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     order = sorted(range(len(texts)), key=lambda k: hashlib.blake2b(texts[k], digest_size=16).digest())  # the order of arrival varies
     kept, weights = fit_ftrl([texts[k] for k in order], np.array(labels, float)[order])
     yield pa.RecordBatch.from_arrays([pa.array(kept, pa.int32()), pa.array(weights, pa.float64())], ["feature", "weight"])
+    texts.clear()
+    release_memory()
 
 
 def _distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -95,8 +96,20 @@ def word_hashes(data: np.ndarray, bounds: np.ndarray, separator: np.ndarray,
     return np.concatenate(hashes), np.concatenate(rows), [np.concatenate(x) for x in cut]
 
 
+def release_memory() -> None:
+    """Give memory that a task has freed back to the system.
+
+    Python workers outlive their tasks, and the allocators of Arrow and of the C library keep
+    what was freed; across the stages of a job that adds up. Where the C library can't do it, nothing happens.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def slices(batches: Iterable[pa.RecordBatch], text: str, size: int = 8 << 20) -> Iterator[pa.RecordBatch]:
-    """Cut record batches so that each holds about ``size`` bytes of text, one row at least."""
+    """Cut record batches so that each holds about ``size`` bytes of text, one row at least; release memory after the last."""
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -106,6 +119,7 @@ def slices(batches: Iterable[pa.RecordBatch], text: str, size: int = 8 << 20) ->
             end = max(at + 1, int(np.searchsorted(bounds, bounds[at] + size, "right")) - 1)
             yield batch.slice(at, end - at)
             at = end
+    release_memory()
 
 
 def shingles(hashes: np.ndarray, rows: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
