@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tellerframe.llm.components import Union, connected, links_between, marked, similar_groups
-from tellerframe.llm.storage import stored
+from tellerframe.llm.storage import frugal, stored
 from tellerframe.llm.words import WHITE_SPACE, mix, shingles, slices, string_buffers, word_hashes
 from tellerframe.sources.tables import read_table
 
@@ -60,7 +60,8 @@ def slot_levels(docs: DataFrame, words: int) -> np.ndarray:
         slots = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(slots, pa.int32()), pa.array(total[slots])], ["slot", "n"])
 
-    found = _texts(docs).select("text").mapInArrow(count, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
+    with frugal(docs.sparkSession):
+        found = _texts(docs).select("text").mapInArrow(count, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
     total = np.zeros(1 << SLOT_BITS)
     total[found["slot"]] = found["n"]
     return np.log2(1 + total / max(1, total.mean())).astype(np.uint8)

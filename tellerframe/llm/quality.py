@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tellerframe.llm.labelled import fold, training_sample
+from tellerframe.llm.storage import frugal
 from tellerframe.llm.words import slices, string_buffers
 from tellerframe.sources.tables import read_table
 
@@ -117,7 +118,8 @@ def _learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def learn_network(sample: DataFrame) -> Network:
     """The network for columns ``text`` and ``label``; the sample is bounded, so one task learns from all of it."""
     shapes = {"filters": (WIDTH * 8, FILTERS), "inner": (FILTERS, HIDDEN)}
-    found = sample.select("text", "label").repartition(1).mapInArrow(_learn, "name string, numbers binary").collect()
+    with frugal(sample.sparkSession):
+        found = sample.select("text", "label").repartition(1).mapInArrow(_learn, "name string, numbers binary").collect()
     return {name: np.frombuffer(numbers, np.float32).reshape(shapes.get(name, -1)) for name, numbers in found}
 
 

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tellerframe.llm.labelled import fold, training_sample
+from tellerframe.llm.storage import frugal
 from tellerframe.llm.words import BASE, PUNCTUATION, mix, release_memory, slices, string_buffers, word_hashes
 from tellerframe.sources.tables import read_table
 
@@ -28,7 +29,6 @@ SAMPLE = 16_000  # labelled texts to learn from, about
 STEPS = 32_000  # texts seen while learning, repeats included
 ALPHA, BETA, L1, L2 = 0.3, 1.0, 1.5, 1.0
 THRESHOLD = 0.3
-SLICE = 2 << 20  # bytes of text whose features are held at once
 BIAS = 0  # index of the feature that every text has
 
 
@@ -79,7 +79,7 @@ def _learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, "text", SLICE):
+    for batch in slices(batches, "text"):
         index, rows = features(batch.column("text"))
         order = np.argsort(rows, kind="stable")
         cuts = np.searchsorted(rows[order], np.arange(1, batch.num_rows))
@@ -94,8 +94,9 @@ def learn_weights(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     ``2 ** BITS`` weights, and the L1 term leaves a small part of them. Without
     rows there are none, and every score is 0.5.
     """
-    found = (sample.mapInArrow(_distinct, "features binary, label int").repartition(1)
-             .mapInArrow(_learn, "feature int, weight double").toPandas())
+    with frugal(sample.sparkSession):
+        found = (sample.mapInArrow(_distinct, "features binary, label int").repartition(1)
+                 .mapInArrow(_learn, "feature int, weight double").toPandas())
     return found["feature"].to_numpy(), found["weight"].to_numpy()
 
 
@@ -106,7 +107,7 @@ def score_texts(docs: DataFrame, weights: tuple[np.ndarray, np.ndarray]) -> Data
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.zeros(1 << BITS)
         table[kept.value[0]] = kept.value[1]
-        for batch in slices(batches, "text", SLICE):
+        for batch in slices(batches, "text"):
             index, rows = features(batch.column("text"))
             matter = table[index] != 0
             pairs = np.unique((rows[matter] << BITS) | index[matter])

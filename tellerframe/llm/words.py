@@ -9,7 +9,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-SEGMENT = 1 << 20  # bytes hashed at a time, so that memory does not follow the length of a text
+SEGMENT = 1 << 18  # bytes hashed at a time, so that memory does not follow the length of a text
 BASE = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 
@@ -85,7 +85,7 @@ def word_hashes(data: np.ndarray, bounds: np.ndarray, separator: np.ndarray,
         first = np.flatnonzero(~gap[1:] & (gap[:-1] | fresh))
         last = np.flatnonzero(~gap[:-1] & (gap[1:] | fresh))
         if len(first):
-            up, down = powers(1 << max(21, int(len(piece)).bit_length()))
+            up, down = powers(1 << max(19, int(len(piece)).bit_length()))
             summed = np.zeros(len(piece) + 1, np.uint64)
             np.cumsum(LETTERS[piece] * up[:len(piece)], out=summed[1:])
             hashes.append(mix((summed[last] - summed[first]) * down[first]))
@@ -108,7 +108,7 @@ def release_memory() -> None:
         trim(0)
 
 
-def slices(batches: Iterable[pa.RecordBatch], text: str, size: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterable[pa.RecordBatch], text: str, size: int = 1 << 20) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that each holds about ``size`` bytes of text, one row at least; release memory after the last."""
     for batch in batches:
         if not batch.num_rows:
