@@ -103,3 +103,31 @@ def product_changes(holdings: DataFrame, key: str = "ncodpers", date_col: str =
         .alias("ch"))
     return (pairs.select(key, date_col, "ch.added", "ch.dropped")
             .where((F.size("added") > 0) | (F.size("dropped") > 0)))
+
+
+def product_retention(holdings: DataFrame, key: str = "ncodpers", date_col: str = "fecha_dato") -> DataFrame:
+    """Share of newly added products still held after each further reported month (the product-limit estimate).
+
+    A spell starts in a customer's month with a product that the month before lacked; a customer's
+    first month starts none. ``at_risk`` counts the spells that have a month ``months`` later and
+    lasted until then, ``ended`` those of them that ended in it, and ``retained`` multiplies the
+    shares that stayed. Each month of a customer becomes one row of 24 bits before anything is
+    ordered, and only months in which a product comes or goes are looked at further.
+    """
+    held = sum((F.when(F.col(name) != 0, F.lit(1 << i)).otherwise(F.lit(0)) for i, name in enumerate(HOLDINGS_FLAGS)), F.lit(0))
+    by_month = holdings.groupBy(key, date_col).agg(F.bit_or(held).alias("held"))
+    months = Window.partitionBy(key).orderBy(date_col)
+    rows = by_month.select(key, "held", F.row_number().over(months).alias("month"), F.lag("held").over(months).alias("before"),
+                           F.count(F.lit(1)).over(Window.partitionBy(key)).alias("last"))
+    product = F.explode(F.array(*[F.struct(F.lit(n).alias("product"), F.lit(1 << i).alias("bit")) for i, n in enumerate(HOLDINGS_FLAGS)]))
+    changes = (rows.where("held <> before").select("*", product.alias("p"))
+               .where("(held ^ before) & p.bit <> 0")
+               .select(key, "p.product", "month", "last", F.expr("held & p.bit <> 0").alias("starts")))
+    following = F.lead("month").over(Window.partitionBy(key, "product").orderBy("month"))
+    spells = (changes.withColumn("end", following).where("starts")
+              .select("product", (F.coalesce("end", "last") - F.col("month")).cast("int").alias("span"), F.col("end").isNotNull().alias("over"))
+              .where("span > 0").groupBy("product", "span", "over").agg(F.count(F.lit(1)).alias("n")))
+    risks = (spells.select("*", F.explode(F.sequence(F.lit(1), F.col("span"))).alias("months"))
+             .groupBy("product", "months").agg(F.sum("n").alias("at_risk"), F.sum(F.when(F.expr("over and months = span"), F.col("n")).otherwise(0)).alias("ended")))
+    stayed = F.collect_list(1 - F.col("ended") / F.col("at_risk")).over(Window.partitionBy("product").orderBy("months"))
+    return risks.select("product", "months", "at_risk", "ended", F.aggregate(stayed, F.lit(1.0), lambda total, share: total * share).alias("retained"))

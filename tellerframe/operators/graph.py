@@ -18,12 +18,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tellerframe.functions.columns import count_matches
 from tellerframe.session import shared_dir
-from tellerframe.sources.tables import load_table, save_table
+from tellerframe.sources.tables import load_table, materialize, save_table
 
 
 @dataclass(frozen=True)
@@ -131,6 +131,25 @@ def _extend(walks: DataFrame, hop: DataFrame, at: str, chunk: int) -> DataFrame:
     return copied.join(dealt, [at, "_bucket"]).drop("_bucket")
 
 
+def suggested_links(g: Graph, edge_cond: Column, most: int = 10, chunk: int = 1024) -> DataFrame:
+    """For each vertex, the ``most`` others that share the most neighbours with it and aren't neighbours yet.
+
+    Neighbours are linked by an edge that meets ``edge_cond``, in either direction. Output: id,
+    suggested_id, mutual_friends and rank from 1, ties by ``suggested_id``. A neighbour of very
+    many vertices brings all pairs of them together; its links are dealt to buckets, so no task makes them all.
+    """
+    edges = matchable_edges(Graph(g.vertices, g.edges.where(edge_cond & (F.col("src") != F.col("dst")))))
+    ends = F.explode(F.array(F.struct(F.col("src").alias("id"), F.col("dst").alias("friend")),
+                             F.struct(F.col("dst").alias("id"), F.col("src").alias("friend"))))
+    links = materialize(edges.select(ends.alias("link")).select("link.*").distinct(), "links")
+    others = links.select("friend", F.col("id").alias("suggested_id"))
+    shared = (_extend(links, others, "friend", chunk).where("id <> suggested_id")
+              .groupBy("id", "suggested_id").agg(F.count(F.lit(1)).alias("mutual_friends")))
+    known = links.select("id", F.col("friend").alias("suggested_id"))
+    best = Window.partitionBy("id").orderBy(F.desc("mutual_friends"), "suggested_id")
+    return shared.join(known, ["id", "suggested_id"], "left_anti").withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= most)
+
+
 def three_hop_walks(g: Graph, relationship: str | None = None, at_least: int = 0,
                     chunk: int = 1024) -> DataFrame:
     """Directed walks a->b->c->d (vertices and edges may repeat).

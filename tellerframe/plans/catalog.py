@@ -68,6 +68,7 @@ JOBS: dict[str, Job] = {
     "profile_audit": profiles.profile_audit,
     "gender_asset_stats": profiles.gender_asset_stats,
     "profit_assets_regression": profiles.profit_assets_regression,
+    "asset_bootstrap_intervals": profiles.asset_bootstrap_intervals,
     "customer_age": profiles.customer_age_job,
     "location_moves": profiles.location_moves_job,
     "current_customer_profile": profiles.current_customer_profile,
@@ -83,6 +84,7 @@ JOBS: dict[str, Job] = {
     "panel_balance": holdings.panel_balance_job,
     "holdings_monthly_holders": holdings.holdings_monthly_holders,
     "holdings_product_changes": holdings.holdings_product_changes,
+    "product_retention": holdings.product_retention_job,
     "next_product_ranking": holdings.next_product_ranking,
     # Social graph.
     "build_social_graph": graph.build_social_graph,
@@ -98,5 +100,6 @@ JOBS: dict[str, Job] = {
     "bfs_filtered_paths": graph.bfs_filtered_paths,
     "influence_ranking": graph.influence_ranking,
     "friend_circles": graph.friend_circles,
+    "friend_suggestions": graph.friend_suggestions,
     "graph_round_trip": graph.graph_round_trip,
 }

@@ -16,6 +16,7 @@ from tellerframe.operators.graph import (
     mutual_pairs,
     save_graph,
     subgraph,
+    suggested_links,
     three_hop_walks,
     triplet_subgraph,
 )
@@ -120,6 +121,11 @@ def friend_circles(spark: SparkSession, data_dir: str) -> DataFrame:
     return circles(social_graph(spark, data_dir))
 
 
+def friend_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each person, the ten who share the most friends with them and are not yet friends."""
+    return suggested_links(social_graph(spark, data_dir), F.col("relationship") == "friend")
+
+
 def graph_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the graph as Parquet, read it back and return the reloaded edges."""
     folder = run_folder(spark, "graph_round_trip")
@@ -213,3 +219,13 @@ reach(id, other) AS (SELECT id, id FROM social_vertex UNION SELECT reach.id, lin
 named AS (SELECT id, MIN(other) AS circle FROM reach GROUP BY id)
 SELECT id, circle, COUNT(*) OVER (PARTITION BY circle) AS members FROM named
 """
+
+FRIEND_SUGGESTIONS_SQL = """
+WITH f AS (SELECT src, dst FROM social_edge WHERE relationship = 'friend' AND src <> dst
+           AND src IN (SELECT id FROM social_vertex) AND dst IN (SELECT id FROM social_vertex)),
+links AS (SELECT src AS a, dst AS b FROM f UNION SELECT dst, src FROM f),
+shared AS (SELECT x.a AS id, y.a AS suggested_id, COUNT(*) AS mutual_friends FROM links x JOIN links y ON x.b = y.b AND x.a <> y.a
+           WHERE NOT EXISTS (SELECT 1 FROM links k WHERE k.a = x.a AND k.b = y.a) GROUP BY x.a, y.a)
+SELECT *, CAST(ROW_NUMBER() OVER (PARTITION BY id ORDER BY mutual_friends DESC, suggested_id) AS INTEGER) AS rank
+FROM shared QUALIFY rank <= 10
+"""

@@ -17,6 +17,7 @@ from tellerframe.operators.cohorts import (
     monthly_holders,
     panel_balance,
     product_changes,
+    product_retention,
 )
 from tellerframe.operators.profiling import top_rows
 from tellerframe.operators.recommendation import CATEGORIES, fit_uptake, open_products, rank_products
@@ -121,6 +122,11 @@ def holdings_product_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return product_changes(clean_holdings(_body(spark, data_dir)))
 
 
+def product_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long customers keep a product they add."""
+    return product_retention(clean_holdings(_body(spark, data_dir)))
+
+
 def next_product_ranking(spark: SparkSession, data_dir: str, predict: str | None = None, model_path: str | None = None) -> DataFrame:
     """Per customer, the products not held in the last month before ``predict``, ranked by the chance of holding them then.
 
@@ -241,3 +247,20 @@ ch AS (SELECT c.ncodpers, c.fecha_dato, {_change_list_sql("o", "c")} AS added,
               JOIN d o ON o.ncodpers = p.ncodpers AND o.fecha_dato = p.prev)
 SELECT * FROM ch WHERE len(added) > 0 OR len(dropped) > 0
 """
+
+PRODUCT_RETENTION_SQL = f"""
+WITH {_CLEAN_VIEW_SQL},
+u AS (UNPIVOT clean ON {", ".join(HOLDINGS_FLAGS)} INTO NAME product VALUE v),
+m AS (SELECT ncodpers, fecha_dato, product, bool_or(v <> 0) AS held,
+             ROW_NUMBER() OVER (PARTITION BY ncodpers, product ORDER BY fecha_dato) AS i
+      FROM u GROUP BY ncodpers, fecha_dato, product),
+s AS (SELECT b.ncodpers, b.product, b.i FROM m a JOIN m b ON b.ncodpers = a.ncodpers AND b.product = a.product AND b.i = a.i + 1
+      WHERE b.held AND NOT a.held),
+later AS (SELECT s.product, m.i - s.i AS months, m.held,
+                 COALESCE(bool_and(m.held) OVER (PARTITION BY s.ncodpers, s.product, s.i ORDER BY m.i
+                                                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), true) AS lasted
+          FROM s JOIN m ON m.ncodpers = s.ncodpers AND m.product = s.product AND m.i > s.i),
+r AS (SELECT product, months, COUNT(*) AS at_risk, COUNT(*) FILTER (WHERE NOT held) AS ended FROM later WHERE lasted GROUP BY product, months)
+SELECT product, CAST(months AS INTEGER) AS months, at_risk, ended,
+       product(1 - ended / at_risk) OVER (PARTITION BY product ORDER BY months) AS retained FROM r
+"""

@@ -28,7 +28,7 @@ from tellerframe.operators.quality import (
     dependency_violations,
     row_count,
 )
-from tellerframe.operators.stats import group_means, linear_fit
+from tellerframe.operators.stats import bootstrap_intervals, group_means, linear_fit
 from tellerframe.schemas import PROFILE_COLUMNS
 from tellerframe.session import shared_dir
 from tellerframe.sources.results import current_versions, new_folder, publish, published, result_place
@@ -166,6 +166,12 @@ def profit_assets_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return linear_fit(_first_snapshot(spark, data_dir), "aum", "net_profit", by="gender")
 
 
+def asset_bootstrap_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """95% bootstrap intervals of mean assets, mean profit and the profit-on-assets line in the first snapshot."""
+    found = bootstrap_intervals(_first_snapshot(spark, data_dir), "aum", "net_profit", by="gender")
+    return found.withColumn("measure", F.regexp_replace("measure", "^mean_net_profit$", "mean_profit"))
+
+
 def customer_age_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Age in completed years per customer and snapshot."""
     return customer_age(_profiles(spark, data_dir))

@@ -68,6 +68,7 @@ CASES = [
     (graph.bfs_shortest_paths, graph.BFS_SHORTEST_PATHS_SQL),
     (graph.bfs_filtered_paths, graph.BFS_FILTERED_PATHS_SQL),
     (graph.friend_circles, graph.FRIEND_CIRCLES_SQL),
+    (graph.friend_suggestions, graph.FRIEND_SUGGESTIONS_SQL),
     (graph.graph_round_trip, graph.GRAPH_ROUND_TRIP_SQL),
     (holdings.cohort_history_job, holdings.COHORT_HISTORY_SQL),
     (holdings.tenure_cohort_history, holdings.TENURE_COHORT_HISTORY_SQL),
@@ -79,6 +80,7 @@ CASES = [
     (holdings.ingest_holdings_with_tenure, holdings.INGEST_HOLDINGS_WITH_TENURE_SQL),
     (holdings.holdings_field_widths, holdings.HOLDINGS_FIELD_WIDTHS_SQL),
     (holdings.holdings_rejects, holdings.HOLDINGS_REJECTS_SQL),
+    (holdings.product_retention_job, holdings.PRODUCT_RETENTION_SQL),
     (holdings.holdings_product_changes, holdings.HOLDINGS_PRODUCT_CHANGES_SQL),
     (profiles.region_customer_counts, profiles.REGION_CUSTOMER_COUNTS_SQL),
 ]
