@@ -82,13 +82,16 @@ def marked(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
             .join(F.broadcast(marks), (F.shiftright("_place", 6) == F.col("_word")) & is_set, "left_semi").drop("_place"))
 
 
-def links_between(members: DataFrame, pairs: DataFrame, find: Callable[[list[dict], list[dict]], Iterator[tuple[int, int]]]) -> DataFrame:
+def links_between(members: DataFrame, pairs: DataFrame, content: str, find: Callable[[list[dict], list[dict]], Iterator[tuple[int, int]]]) -> DataFrame:
     """Open each pair of groups and return the links that ``find`` yields, as ``a`` and ``b``.
 
     ``members`` has ``group``, ``item`` and further columns, which ``find`` gets
     as dictionaries: first the members of one group, then those of the other.
+    ``content`` is the largest of these columns. The smaller group of a pair is sent to the larger,
+    so a large group with very many partners is shuffled once, not once for each.
     """
-    packed = stored(members.groupBy("group").agg(F.collect_list(F.struct(*[c for c in members.columns if c != "group"])).alias("members")), "group-members")
+    packed = stored(members.groupBy("group").agg(
+        F.collect_list(F.struct(*[c for c in members.columns if c != "group"])).alias("members"), F.sum(F.length(content)).alias("size")), "group-members")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -97,6 +100,8 @@ def links_between(members: DataFrame, pairs: DataFrame, find: Callable[[list[dic
                 if found:
                     yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], ["a", "b"])
 
+    one, other = (packed.select(F.col("group").alias(x), F.struct("size", F.col("group").alias("id")).alias(f"{x}_size")) for x in "ab")
+    pairs = pairs.join(one, "a").join(other, "b").select(F.least("a_size", "b_size")["id"].alias("a"), F.greatest("a_size", "b_size")["id"].alias("b"))
     opened = (pairs.join(packed.select(F.col("group").alias("a"), F.col("members").alias("left")), "a")
               .join(packed.select(F.col("group").alias("b"), F.col("members").alias("right")), "b").select("left", "right"))
     return opened.mapInArrow(run, "a long, b long")

@@ -133,7 +133,7 @@ def jaccard_components(docs: DataFrame, words: int = 5, percent: int = 80) -> Da
 
     texts = marked(_texts(docs).withColumnRenamed("doc_id", "item"), groups, "item")
     members = texts.join(groups, "item").select("group", "item", "text").mapInArrow(full_sets, "group long, item long, shingles binary")
-    reached = connected(links_between(members, pairs, _find_links(percent)))
+    reached = connected(links_between(members, pairs, "shingles", _find_links(percent)))
 
     classes = known.groupBy("key").agg(F.min("doc_id").alias("item")).join(reached, "item", "left").select("key", F.coalesce("root", "item").alias("component_id"))
     return sets.select("doc_id", "n_shingles", "key").join(classes, "key", "left").select(
