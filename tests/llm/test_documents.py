@@ -200,3 +200,23 @@ def test_empty_tables(nothing, spark):
     for df in (jaccard.jaccard_components(nothing), merkle.edited_fingerprints(nothing), lines.dedup_lines(nothing), packing.packed_documents(nothing, file),
                toxicity.toxicity(nothing, labels), quality.quality(nothing, labels)):
         assert df.collect() == []
+
+
+def test_lines_of_other_lengths_are_not_compared(spark, monkeypatch):
+    """Invented long lines that share a passage, and so tokens, but no link; the last is a near copy."""
+    rng = random.Random(12)
+    passage = words(rng, 60)
+    texts = [f"{passage} {words(rng, 40 * 2 ** k)}" for k in range(4)]
+    rows = [*enumerate(texts), (9, texts[2] + "x")]
+    seen = []
+    pairs_of = lines.similar_groups
+
+    def watched(*args):
+        groups, pairs = pairs_of(*args)
+        seen.append(pairs.count())
+        return groups, pairs
+
+    monkeypatch.setattr(lines, "similar_groups", watched)
+    found = {r.doc_id: r.removed for r in lines.dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {0: [], 1: [], 2: [], 3: [], 9: [0]}
+    assert seen == [1]
