@@ -58,9 +58,10 @@ def fit_uptake(counts: DataFrame, latest: int) -> PipelineModel:
     present rate. With one known month both use it, and without any all scores are equal.
     """
     spark = counts.sparkSession
+    # Counting ends in tasks of its own: only the few counts, not the memory that each part of the counting takes, meet in one task.
+    cases = counts.select("month", *CATEGORIES, F.col("taken").cast("double").alias("label"), F.col("n").cast("double").alias("n")).repartition(1).persist()
     # One case of each outcome, of no product, keeps every chance above 0 and below 1.
     prior = spark.createDataFrame([("", "", "", "", y, 1.0) for y in (0.0, 1.0)], [*CATEGORIES, "label", "n"])
-    cases = counts.select("month", *CATEGORIES, F.col("taken").cast("double").alias("label"), F.col("n").cast("double").alias("n")).coalesce(1).persist()
     try:
         hasher = FeatureHasher(inputCols=CATEGORIES, outputCol="features", numFeatures=1 << 12)
         past = cases.where(F.col("month") < latest)

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import math
+import os
 import random
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from tellerframe.operators.recommendation import CATEGORIES, fit_uptake
 from tellerframe.plans import holdings
 from tellerframe.schemas import HOLDINGS_FLAGS
 
@@ -58,3 +61,17 @@ def test_no_earlier_month_gives_no_rows(spark, tmp_path):
     folder = write(spark, tmp_path / "a", 2)
     assert holdings.next_product_ranking(spark, folder, "2021-01-28").collect() == []
     assert {r.score for r in holdings.next_product_ranking(spark, folder).select(F.round("score", 6).alias("score")).collect()} == {0.5}
+
+
+def test_parts_of_the_counts_are_made_in_tasks_of_their_own(spark, tmp_path):
+    folder = str(tmp_path)
+
+    def noted(batches):
+        context = TaskContext.get()
+        with open(f"{folder}/{context.partitionId()}-{context.taskAttemptId()}", "w"):
+            yield from batches
+
+    categories = [F.concat(F.lit(name), F.col("id") % 3).alias(name) for name in CATEGORIES]
+    counts = spark.range(0, 40, 1, 4).select((F.col("id") % 4).cast("int").alias("month"), *categories, (F.col("id") % 2 == 0).alias("taken"), F.lit(1).cast("long").alias("n"))
+    fit_uptake(counts.mapInArrow(noted, counts.schema), 3)
+    assert len({name.split("-")[1] for name in os.listdir(folder)}) == 4
