@@ -18,6 +18,20 @@ from tellerframe.sources.tables import materialize
 STEPS = 4  # of the influence sum between two stored tables
 
 
+def _in_place(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Partition and sort a stored table by ``keys`` once, so that joins on them move and sort only their other side.
+
+    A checkpoint keeps the order of its rows only if the plan is fixed, so adaptive execution is off while it is written.
+    """
+    conf = df.sparkSession.conf
+    adaptive = conf.get("spark.sql.adaptive.enabled")
+    conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        return df.repartition(int(conf.get("spark.sql.shuffle.partitions")), *keys).sortWithinPartitions(*keys).checkpoint()
+    finally:
+        conf.set("spark.sql.adaptive.enabled", adaptive)
+
+
 def influence(g: Graph, damping: float = 0.85, error: float = 4e-4, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Share of influence per vertex (``id``, ``score``): links from influential vertices count more.
 
@@ -26,45 +40,47 @@ def influence(g: Graph, damping: float = 0.85, error: float = 4e-4, rows_per_tas
     between two vertices counts.
 
     Jumps reach all vertices alike, those from vertices without edges too. So the scores are in proportion to z in
-    ``z = 1 + damping * (what the edges bring)``, which needs no total in each step. z is the sum of what
-    walks of 0, 1, 2, ... edges bring. If one more edge changes that by a factor between ``low`` and
-    ``high`` at every vertex, it does so for all longer walks, whose sum thus lies between two geometric series. The middle
+    ``z = 1 + damping * (what the edges bring)``, which needs no total in each step. From z = 1, each step adds what walks of one more
+    edge bring. If some steps add between ``low`` and ``high`` times what as many steps before them added, at every
+    vertex, so do all later ones, whose sum thus lies between two geometric series. The middle
     of the two is added as soon as no z can be off by more than ``error`` of itself. The factors of some graphs never
-    settle; there the sum ends when a step brings at most ``error`` to every vertex, since all later ones then bring at most
+    settle; there the sum ends when the last steps brought at most ``error`` to every vertex, since all later ones then bring at most
     that share of z.
+
+    A step moves one number per edge at most: z stays where the edges of its vertex are, and is 1 where no edge arrives.
     """
-    shared_dir(g.vertices.sparkSession)
+    spark = g.vertices.sparkSession
+    shared_dir(spark)
     counted = materialize(matchable_edges(g).groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n")), "influence-edges")
     total = counted.groupBy("src").agg(F.sum("n").alias("total"))
     heavy = materialize(heavy_keys(counted, "src", rows_per_task), "influence-hubs")
-    # An edge without weight keeps what a vertex has. All are partitioned once, and a step moves only the vertices.
-    links = (deal(counted, "src", heavy).join(copy(total, "src", heavy), ["src", "_part"])
-             .select("src", "_part", "dst", (F.lit(damping) * F.col("n") / F.col("total")).alias("weight"))
-             .unionByName(g.vertices.select(F.col("id").alias("src"), F.lit(0).cast("long").alias("_part"), F.col("id").alias("dst"), F.lit(None).cast("double").alias("weight")))
-             .repartition("src", "_part").checkpoint())
     hubs = not heavy.isEmpty()
-    keeps = F.col("weight").isNull()
-    state = g.vertices.select("id", F.lit(0.0).alias("before"), F.lit(1.0).alias("step"), F.lit(1.0).alias("z"))
+    at = ["src", "_part"] if hubs else ["src"]
+    links = deal(counted, "src", heavy).join(copy(total, "src", heavy), ["src", "_part"])
+    links = _in_place(materialize(links.select(*at, "dst", (F.lit(damping) * F.col("n") / F.col("total")).alias("weight")), "influence-links"), at)
+    # ``added`` is what the last steps brought to z.
+    state = materialize(links.select(F.col("dst").alias("id"), F.lit(1.0).alias("z"), F.lit(0.0).alias("added")).distinct(), "influence-step")
     while True:
+        now = state.select("id", "z")
         for _ in range(STEPS):
-            passed = state.select(F.col("id").alias("src"), "step", "z")
-            passed = copy(passed, "src", heavy) if hubs else passed.withColumn("_part", F.lit(0).cast("long"))
-            state = (links.join(passed, ["src", "_part"])
-                     .select(F.col("dst").alias("id"), F.when(keeps, F.col("step")).otherwise(0.0).alias("before"),
-                             F.when(keeps, 0.0).otherwise(F.col("weight") * F.col("step")).alias("step"), F.when(keeps, F.col("z")).otherwise(0.0).alias("z"))
-                     .groupBy("id").agg(F.sum("before").alias("before"), F.sum("step").alias("step"), (F.sum("z") + F.sum("step")).alias("z")))
-        state = materialize(state, "influence-step")
-        factor = F.when(F.col("before") > 0, F.col("step") / F.col("before"))
-        low, high, most, share = state.agg(F.min(factor), F.max(factor), F.max("step"), F.max(F.col("step") / F.col("z"))).first()
+            passed = now.withColumnRenamed("id", "src")
+            brought = links.join(copy(passed, "src", heavy) if hubs else passed, at, "left")
+            now = brought.groupBy(F.col("dst").alias("id")).agg((1 + F.sum(F.col("weight") * F.coalesce("z", F.lit(1.0)))).alias("z"))
+        before = state.select("id", F.col("z").alias("_z"), F.col("added").alias("before"))
+        state = materialize(now.join(before, "id").select("id", "z", (F.col("z") - F.col("_z")).alias("added"), "before"), "influence-step")
+        # Less than this is what rounding leaves.
+        factor = F.when(F.greatest("added", "before") > 1e-9 * F.col("z"), F.try_divide("added", "before"))
+        low, high, most, share = state.agg(F.min(factor), F.max(factor), F.max("added"), F.max(F.col("added") / F.col("z"))).first()
+        rest = 0.0
         if not most or most <= error:
-            rest = 0.0
             break
-        if high < 1:
+        if high is not None and high < 1:
             least, greatest = low / (1 - low), high / (1 - high)
             if (greatest - least) / 2 * share <= error:
                 rest = (least + greatest) / 2
                 break
-    scores = state.select("id", (F.col("z") + F.lit(rest) * F.col("step")).alias("z"))
+    reached = state.select("id", (F.col("z") + F.lit(rest) * F.col("added")).alias("z"))
+    scores = materialize(g.vertices.select("id").join(reached, "id", "left").select("id", F.coalesce("z", F.lit(1.0)).alias("z")), "influence")
     return scores.crossJoin(F.broadcast(scores.agg(F.sum("z").alias("all")))).select("id", (F.col("z") / F.col("all")).alias("score"))
 
 

@@ -7,8 +7,10 @@ import random
 import numpy as np
 import pytest
 
+from tellerframe.operators import communities
 from tellerframe.operators.communities import circles, influence, linked_groups
 from tellerframe.operators.graph import make_graph
+from tellerframe.sources.tables import materialize
 
 EDGES = "src string, dst string, relationship string"
 
@@ -38,6 +40,25 @@ def test_influence_without_edges_is_equal(spark):
     assert influence(graph(spark, 0, [])).collect() == []
 
 
+def test_a_step_of_influence_moves_only_what_the_edges_bring(spark, monkeypatch):
+    plans = []
+
+    def noted(df, name):
+        if name == "influence-step":
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return materialize(df, name)
+
+    monkeypatch.setattr(communities, "materialize", noted)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        influence(graph(spark, 3, [("v000", "v001", None), ("v001", "v002", None)]))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    # One for each step, and the stored vertices at the start and the end.
+    assert plans[-1].count("Exchange hashpartitioning") <= communities.STEPS + 2
+
+
 @pytest.mark.parametrize("seed", [1])
 def test_circles_are_connected_components(spark, seed):
     rng = random.Random(seed)
