@@ -16,15 +16,21 @@ lets a lost executor recompute only the current level.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tellerframe.functions.columns import count_matches
 from tellerframe.session import shared_dir
 from tellerframe.sources.tables import load_table, materialize, save_table
 
+LISTS = 2048  # lists of neighbours counted at a time
+
 
 @dataclass(frozen=True)
 class Graph:
@@ -131,23 +137,67 @@ def _extend(walks: DataFrame, hop: DataFrame, at: str, chunk: int) -> DataFrame:
     return copied.join(dealt, [at, "_bucket"]).drop("_bucket")
 
 
+def _most_shared(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
+    """Rank the ``most`` others whose ``n`` sums up highest per vertex ``a``; rows come in the order of ``a``.
+
+    The sums of the last vertex are kept for the next rows, as its lists may go on there.
+    """
+    def ranked(a: np.ndarray, b: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+        good = (n > 0) & (a != b)
+        a, b, n = a[good], b[good], n[good]
+        order = np.lexsort((b, -n, a))
+        a, b, n = a[order], b[order], n[order]
+        first = np.flatnonzero(np.diff(a, prepend=-1))
+        rank = np.arange(len(a)) - np.repeat(first, np.diff(first, append=len(a))) + 1
+        top = rank <= most
+        return pa.RecordBatch.from_arrays([pa.array(a[top]), pa.array(b[top]), pa.array(n[top]), pa.array(rank[top].astype(np.int32))], ["a", "b", "mutual_friends", "rank"])
+
+    sums = [np.zeros(0, np.int64)] * 3
+    for batch in batches:
+        for start in range(0, batch.num_rows, LISTS):
+            rows = batch.slice(start, LISTS)
+            others = rows.column("others")
+            sizes = np.diff(others.offsets.to_numpy())
+            new = [np.repeat(rows.column("a").to_numpy(), sizes), others.flatten().to_numpy(), np.repeat(rows.column("n").to_numpy(), sizes)]
+            a, b, n = (np.concatenate(pair) for pair in zip(sums, new))
+            order = np.lexsort((b, a))
+            a, b, n = a[order], b[order], n[order]
+            first = np.flatnonzero((np.diff(a, prepend=-1) != 0) | (np.diff(b, prepend=-1) != 0))
+            a, b, n = a[first], b[first], np.add.reduceat(n, first)
+            last = np.searchsorted(a, a[-1])
+            sums = [a[last:], b[last:], n[last:]]
+            yield ranked(a[:last], b[:last], n[:last])
+    yield ranked(*sums)
+
+
 def suggested_links(g: Graph, edge_cond: Column, most: int = 10, chunk: int = 1024) -> DataFrame:
     """For each vertex, the ``most`` others that share the most neighbours with it and aren't neighbours yet.
 
     Neighbours are linked by an edge that meets ``edge_cond``, in either direction. Output: id,
-    suggested_id, mutual_friends and rank from 1, ties by ``suggested_id``. A neighbour of very
-    many vertices brings all pairs of them together; its links are dealt to buckets, so no task makes them all.
+    suggested_id, mutual_friends and rank from 1, ties by ``suggested_id``. Each vertex gets the lists of its neighbours'
+    neighbours, as numbers in the order of the ids, and they are counted where they arrive: no single pair is shuffled. The list of a
+    vertex with more than ``chunk`` neighbours is cut into several, so no task sends it to all of them.
     """
+    spark = g.vertices.sparkSession
     edges = matchable_edges(Graph(g.vertices, g.edges.where(edge_cond & (F.col("src") != F.col("dst")))))
     ends = F.explode(F.array(F.struct(F.col("src").alias("id"), F.col("dst").alias("friend")),
                              F.struct(F.col("dst").alias("id"), F.col("src").alias("friend"))))
-    links = materialize(edges.select(ends.alias("link")).select("link.*").distinct(), "links")
-    others = links.select("friend", F.col("id").alias("suggested_id"))
-    shared = (_extend(links, others, "friend", chunk).where("id <> suggested_id")
-              .groupBy("id", "suggested_id").agg(F.count(F.lit(1)).alias("mutual_friends")))
-    known = links.select("id", F.col("friend").alias("suggested_id"))
-    best = Window.partitionBy("id").orderBy(F.desc("mutual_friends"), "suggested_id")
-    return shared.join(known, ["id", "suggested_id"], "left_anti").withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= most)
+    named = materialize(edges.select(ends.alias("link")).select("link.*").distinct(), "named-links")
+    numbers = materialize(named.select("id").distinct().orderBy("id").select("id", F.monotonically_increasing_id().alias("number")), "numbers")
+    links = materialize(named.join(numbers, "id").select("friend", F.col("number").alias("a"))
+                        .join(numbers.withColumnRenamed("id", "friend"), "friend").select("a", F.col("number").alias("b")), "links")
+
+    hubs = links.groupBy("b").agg(F.ceil(F.count(F.lit(1)) / F.lit(chunk)).cast("int").alias("_lists")).where(F.col("_lists") > 1)
+    cut = links.join(hubs, "b", "left").select("a", "b", F.coalesce("_lists", F.lit(1)).alias("_lists"))
+    lists = cut.groupBy("b", F.pmod(F.xxhash64("a"), "_lists").cast("int").alias("_list")).agg(F.collect_list("a").alias("others"))
+    shared = (cut.select("a", "b", F.explode(F.sequence(F.lit(0), F.col("_lists") - 1)).alias("_list"))
+              .join(lists, ["b", "_list"]).select("a", "others", F.lit(1).cast("long").alias("n")))
+    # A neighbour counts so far below zero that no shared ones make up for it.
+    known = links.select("a", F.array("b").alias("others"), F.lit(-(1 << 40)).alias("n"))
+    top = (shared.unionByName(known).repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "a").sortWithinPartitions("a")
+           .mapInArrow(partial(_most_shared, most=most), "a long, b long, mutual_friends long, rank int"))
+    return (top.join(numbers.select("id", F.col("number").alias("a")), "a").join(numbers.select(F.col("id").alias("suggested_id"), F.col("number").alias("b")), "b")
+            .select("id", "suggested_id", "mutual_friends", "rank"))
 
 
 def three_hop_walks(g: Graph, relationship: str | None = None, at_least: int = 0,

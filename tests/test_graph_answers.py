@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 
 import pytest
@@ -14,6 +15,7 @@ from tellerframe.operators.graph import (
     make_graph,
     mutual_pairs,
     subgraph,
+    suggested_links,
     three_hop_walks,
     triplet_subgraph,
 )
@@ -94,3 +96,21 @@ def test_hub_walks_do_not_depend_on_the_split(spark):
     whole = Counter(map(tuple, three_hop_walks(g).collect()))
     assert whole == Counter(map(tuple, three_hop_walks(g, chunk=3).collect()))
     assert sum(whole.values()) > 12 ** 2
+
+
+def test_suggestions_count_pairs_where_the_lists_arrive(spark):
+    ages = {"h": 50} | {f"v{i:02}": 20 + i for i in range(14)}
+    links = {(f"v{i:02}", "h") for i in range(14)} | {(f"v{i:02}", f"v{i * i % 14:02}") for i in range(2, 12)}
+    friends = {v: {b for a, b in links if a == v} | {a for a, b in links if b == v} for v in ages}
+    for v in ages:
+        friends[v].discard(v)
+    want = set()
+    for v in ages:
+        shared = sorted((-len(friends[v] & friends[w]), w) for w in ages if w != v and w not in friends[v] and friends[v] & friends[w])
+        want |= {(v, w, -n, k) for k, (n, w) in enumerate(shared[:4], 1)}
+    g = make_graph(spark.createDataFrame([(v,) for v in ages], "id string"), spark.createDataFrame(sorted(links) * 2, "src string, dst string"))
+    found = suggested_links(g, F.lit(True), most=4, chunk=3)
+    assert {tuple(r) for r in found.collect()} == want
+    # Pairs are the bulk of the rows: none is sent to a place of its own.
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"hashpartitioning\((id|a)#\d+L?, (suggested_id|b)#", plan)
