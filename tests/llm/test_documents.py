@@ -220,3 +220,21 @@ def test_lines_of_other_lengths_are_not_compared(spark, monkeypatch):
     found = {r.doc_id: r.removed for r in lines.dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert found == {0: [], 1: [], 2: [], 3: [], 9: [0]}
     assert seen == [1]
+
+
+def test_comparisons_grow_with_the_copies_of_a_line(spark, monkeypatch):
+    """Invented near copies of one line, each with a word of its own at the end: few of their pairs are compared."""
+    rng = random.Random(15)
+    line = words(rng, 80)
+    rows = [(i, f"{line} {words(rng, 1)}{i}") for i in range(300)]
+    compared = []
+    links_of = lines._links
+
+    def watched(pairs, members):
+        compared.append(pairs.count())
+        return links_of(pairs, members)
+
+    monkeypatch.setattr(lines, "_links", watched)
+    found = lines.dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).filter("size(removed) = 0").collect()
+    assert [r.doc_id for r in found] == [0]
+    assert sum(compared) < 10 * len(rows)
