@@ -238,3 +238,28 @@ def test_comparisons_grow_with_the_copies_of_a_line(spark, monkeypatch):
     found = lines.dedup_lines(spark.createDataFrame(rows, "doc_id long, text string")).filter("size(removed) = 0").collect()
     assert [r.doc_id for r in found] == [0]
     assert sum(compared) < 10 * len(rows)
+
+
+def test_lines_with_a_common_passage_rarely_share_a_token():
+    """Invented lines: each starts with 20 words of its own, and the other 40 are the same in all."""
+    rng = random.Random(21)
+    passage = words(rng, 40)
+    data = [f"{words(rng, 20)} {passage}\n".encode() for _ in range(60)]
+    tokens, line = lines.line_tokens(np.frombuffer(b"".join(data), np.uint8), np.cumsum([0, *map(len, data)]))
+    of = [set(tokens[line == k].tolist()) for k in range(len(data))]
+    met = sum(bool(of[a] & of[b]) for a in range(len(data)) for b in range(a))
+    assert met < 0.2 * len(data) * (len(data) - 1) / 2
+
+
+def test_few_edits_never_says_yes_to_more():
+    """Invented lines and copies with letters replaced, added and left out."""
+    rng = random.Random(22)
+    said = 0
+    for _ in range(300):
+        line = words(rng, rng.randint(1, 40))
+        other = "".join(rng.choice(("", "x", c + "y")) if rng.random() < 0.06 else c for c in line)
+        most = 0.1 * max(len(line), len(other))
+        yes = lines.few_edits(line, other, most)
+        said += yes
+        assert not yes or lines.edit_distance(line, other) <= most
+    assert said > 100
